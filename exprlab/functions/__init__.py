@@ -1,0 +1,9 @@
+"""Column expressions and per-batch kernels used by the operators."""
+
+from pyspark import cloudpickle
+
+from exprlab.functions import shapley_kernel
+
+# Executors may not have this package installed; the kernel travels with the
+# tasks instead.
+cloudpickle.register_pickle_by_value(shapley_kernel)

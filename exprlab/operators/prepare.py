@@ -132,6 +132,21 @@ def sample_vectors(dataset: DataFrame, samples: DataFrame, dictionary: DataFrame
     return out.select("sample_id", "class", checked.alias("features"))
 
 
+def model_vectors(dataset: DataFrame, samples: DataFrame, dictionary: DataFrame,
+                  n_features: int) -> DataFrame:
+    """(sample_id, class, features) as :func:`sample_vectors`, but a missing value
+    becomes NaN instead of failing the job, so model pipelines can fill it from
+    their training rows."""
+    arrays = _dense_arrays(dataset.select("sample_id", "feature_id", "value"),
+                           dictionary, n_features)
+    zeros = F.array_repeat(F.lit(0.0), n_features) if n_features else F.array().cast("array<double>")
+    filled = F.transform(F.coalesce("features", zeros),
+                         lambda x: F.coalesce(x, F.lit(float("nan"))))
+    return (samples.select("sample_id", F.col("class").cast("int"))
+            .join(arrays, "sample_id", "left")
+            .select("sample_id", "class", filled.alias("features")))
+
+
 def display_names(features: DataFrame) -> DataFrame:
     """(feature_id, display_name, collides): names for reports; a collision means
     another kept gene cleans to the same name. feature_id stays the key."""

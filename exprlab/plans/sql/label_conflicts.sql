@@ -1,5 +1,6 @@
 , per_sample AS (
-    SELECT sample_id, list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)) AS labels,
+    SELECT sample_id,
+           coalesce(list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)), []::VARCHAR[]) AS labels,
            count(*) AS n_rows
     FROM cleaned GROUP BY sample_id)
 SELECT sample_id,

@@ -140,6 +140,18 @@ class StudyData:
             "vectors", lambda: prepare.sample_vectors(
                 self.dataset, self.labelled, self.dictionary, self.n_features))
 
+    @cached_property
+    def model_vectors(self) -> DataFrame:
+        """Vectors for model pipelines: NaN marks a missing value."""
+        return self.materialize(
+            "model_vectors", lambda: prepare.model_vectors(
+                self.dataset, self.labelled, self.dictionary, self.n_features))
+
+    @cached_property
+    def feature_names(self) -> list[str]:
+        """Gene keys in dictionary order (bounded by the gene dictionary)."""
+        return [r["feature_id"] for r in self.dictionary.orderBy("feature_pos").collect()]
+
     # Wide matrices (new samples to score) ------------------------------------
     @cached_property
     def wide_cells(self) -> DataFrame:
