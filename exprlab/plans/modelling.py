@@ -30,6 +30,8 @@ BASELINE = {"forest": {"select__percentile": models.ALL_GENES},
 TOP_K = 20
 
 _SEARCH_LOCK = threading.Lock()
+# Searches finished in this process, by (context, input and grid key, kind).
+_SEARCHES: dict[tuple, str] = {}
 
 
 # Rows ------------------------------------------------------------------------
@@ -142,12 +144,15 @@ def tuned_search(spark: SparkSession, data_dir: str, kind: str = "forest",
     grid = grid or GRIDS[kind]
     key = f"{s.fingerprint}-{hashlib.md5(repr(sorted(grid.items())).encode()).hexdigest()[:8]}"
     with _SEARCH_LOCK:
-        folder = persist.search_folder(spark, key, kind)
+        folder = _SEARCHES.get((id(spark.sparkContext), key, kind))
+        if folder is None and s.reuse_written:
+            folder = persist.search_folder(spark, key, kind)
         if folder is None:
             result = tuning.grid_search(kind, grid, s.model_vectors, s.train_rows(), s.feature_names)
             folder = persist.search_folder(spark, key, kind, new=True)
             persist.save_search(spark, result, folder, s.feature_names, s.codes,
                                 tuning.candidates(grid))
+        _SEARCHES[(id(spark.sparkContext), key, kind)] = folder
         return persist.load_search(spark, folder)
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-SHARED = ("study_views", "anova_views", "percentile_views", "variance_views", "curve_views")
+SHARED = ("study_views", "anova_views", "percentile_views", "variance_views", "curve_views",
+          "split_views")
 
 
 def _read(name: str) -> str:
@@ -19,7 +20,11 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    body = _read(name)
+    return reference_sql_with_body(_read(name))
+
+
+def reference_sql_with_body(body: str) -> str:
+    """The full SQL of a query body that continues the shared WITH lists."""
     first = body.splitlines()[0] if body else ""
     uses = first.split(":", 1)[1].split() if first.startswith("-- uses:") else []
     return "\n".join([_read("study_views"), *[_read(u) for u in uses], body])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from exprlab.operators import prepare, sampling
 from exprlab.session import (APP_FOLDER, checkpoint_root, input_fingerprint,
-                             latest_complete_run, new_run_folder)
+                             latest_complete_run, new_run_folder, reuse_written)
 from exprlab.functions.columns import log2_plus_one
 from exprlab.sources import metadata, quant as quant_src, wide
 from exprlab.sources.tables import STUDY_TABLES, read_table, table_path
@@ -32,10 +32,10 @@ TABLE_VERSION = "1"
 class StudyData:
     """Lazily built tables of one case/control study over ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, reuse_written: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, reuse: bool | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self.reuse_written = reuse_written
+        self.reuse_written = reuse_written(spark) if reuse is None else reuse
         self._lock = threading.RLock()
 
     # Inputs -----------------------------------------------------------------

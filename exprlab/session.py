@@ -60,11 +60,23 @@ def build_session(app: str = "exprlab", master: str | None = None,
     return spark
 
 
+# Session setting: whether jobs may reuse intermediate tables written by an
+# earlier run over the same inputs (true by default).
+REUSE_WRITTEN = "exprlab.reuseWritten"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only if none is set."""
+    """Return the session's checkpoint folder, setting ``fallback`` only if none is set.
+
+    A local session without any setting gets a fresh temporary folder; on a
+    cluster the folder must be configured, as it has to be shared.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
+    if not current and not fallback and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        fallback = tempfile.mkdtemp(prefix="exprlab-")
     if not current:
         if not fallback:
             raise RuntimeError(
@@ -80,6 +92,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark)
 
 
+def reuse_written(spark: SparkSession) -> bool:
+    return spark.conf.get(REUSE_WRITTEN, "true").lower() == "true"
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -92,6 +108,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it does not exist)."""
     fs, hpath = _hadoop_path(spark, path)

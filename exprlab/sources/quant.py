@@ -44,15 +44,17 @@ def chosen_runs(quant: DataFrame, runs: DataFrame) -> DataFrame:
             .select("sample_id", F.col("_latest.run_id").alias("run_id")))
 
 
-def chosen_rows(quant: DataFrame, runs: DataFrame) -> DataFrame:
+def chosen_rows(quant: DataFrame, runs: DataFrame, keep_load_time: bool = False) -> DataFrame:
     """(sample_id, gene_id, run_id, value) for every gene of each sample's chosen
-    run, latest load only, zeros and missing values included."""
+    run, latest load only, zeros and missing values included (plus loaded_at when
+    ``keep_load_time``)."""
     rows = (quant.select("run_id", "sample_id", "gene_id", "loaded_at",
                          nan_to_null("tpm").alias("value"))
             .join(chosen_runs(quant, runs), ["sample_id", "run_id"], "left_semi"))
     latest = (rows.groupBy("sample_id", "run_id", "gene_id")
               .agg(F.max(F.struct("loaded_at", "value")).alias("_last")))
-    return latest.select("sample_id", "gene_id", "run_id", F.col("_last.value").alias("value"))
+    extra = [F.col("_last.loaded_at").alias("loaded_at")] if keep_load_time else []
+    return latest.select("sample_id", "gene_id", "run_id", F.col("_last.value").alias("value"), *extra)
 
 
 def matrix_from_rows(rows: DataFrame) -> DataFrame:
