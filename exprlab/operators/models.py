@@ -23,7 +23,8 @@ import math
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasOutputCol, HasInputCol, HasWeightCol
@@ -209,16 +210,39 @@ class ClassWeighterModel(Model, _WeighterParams, DefaultParamsReadable, DefaultP
         return dataset.withColumn(self.getWeightCol(), weight)
 
 
-def forest(params: dict | None = None) -> RandomForestClassifier:
+# PySpark declares an ensemble model's ``trees`` as a cached property, and
+# ``Params.params`` (read whenever a model wrapper is created) evaluates every
+# attribute that is not a plain ``property``. Each fit would then build one Python
+# wrapper per tree through several gateway calls, which for a few hundred trees
+# costs more than the distributed fit itself. These models keep ``trees`` lazy.
+class ForestModel(RandomForestClassificationModel):
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class BoostedModel(GBTClassificationModel):
+    trees = property(GBTClassificationModel.trees.func)
+
+
+class Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
+class Boosted(GBTClassifier):
+    def _create_model(self, java_model) -> BoostedModel:
+        return BoostedModel(java_model)
+
+
+def forest(params: dict | None = None) -> Forest:
     p = {**FOREST_DEFAULTS, **(params or {})}
-    return RandomForestClassifier(featuresCol="selected", labelCol="class", weightCol="weight",
-                                  seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, **p)
+    return Forest(featuresCol="selected", labelCol="class", weightCol="weight",
+                  seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, **p)
 
 
-def boosted(params: dict | None = None) -> GBTClassifier:
+def boosted(params: dict | None = None) -> Boosted:
     p = {**BOOSTED_DEFAULTS, **(params or {})}
-    return GBTClassifier(featuresCol="selected", labelCol="class", weightCol="weight",
-                         lossType="logistic", seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, **p)
+    return Boosted(featuresCol="selected", labelCol="class", weightCol="weight",
+                   lossType="logistic", seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, **p)
 
 
 def study_pipeline(kind: str, percentile: int, params: dict | None = None,
