@@ -5,8 +5,10 @@ every gene by ANOVA on the fold's training rows and applies the percentile rule
 at every percentile of the grid; the selected, filled and weighted training and
 validation rows are cached once per (fold, percentile). Candidate fits then run
 concurrently from a thread pool, each an ordinary distributed MLlib fit, the
-way ``CrossValidator(parallelism=...)`` runs them. Only fold scores, selections
-and models come back to the driver.
+way ``CrossValidator(parallelism=...)`` runs them. Candidates that differ only in
+the number of trees share one fit of the largest size per fold, and each smaller
+size is scored on the leading trees of that fit (see :func:`ensemble_head`).
+Only fold scores, selections and models come back to the driver.
 
 Parameter grids use the study's parameter names (``select__percentile``,
 ``rf__max_depth``, ``xgb__learning_rate`` ...). Candidates are numbered with the
@@ -20,6 +22,7 @@ import statistics
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +53,8 @@ BOOSTED_UNTUNED = {"select__percentile": 25}
 
 DEFAULT_PARALLELISM = 8
 N_FOLDS = 5
+# The MLlib parameter that sets the number of trees of each learner.
+SIZE_PARAM = {"forest": "numTrees", "boosted": "maxIter"}
 
 
 def candidates(grid: dict) -> list[dict]:
@@ -197,11 +202,52 @@ def _learner(kind: str, mllib: dict):
     return models.forest(mllib) if kind == "forest" else models.boosted(mllib)
 
 
-def _fit_and_score(kind: str, mllib: dict, data: FoldData) -> float:
-    model = _learner(kind, mllib).fit(data.train)
-    pred = model.transform(data.valid).select("class", F.col("prediction").cast("int").alias("prediction"))
-    row = metrics.balanced_accuracy(pred, by=()).first()
-    return float(row["balanced_accuracy"])
+def ensemble_head(kind: str, model, size: int):
+    """The ensemble of the first ``size`` trees of a fitted forest or boosted model.
+
+    Boosted rounds are seeded by their index, so the first ``size`` rounds of a
+    longer fit are exactly the model that a ``size``-round fit gives. Forest trees
+    are grown independently of each other, so the first ``size`` trees of a forest
+    are a random forest of ``size`` trees with the same parameters (the way a
+    warm-started forest grows)."""
+    whole = model._java_obj
+    if size == len(whole.trees()):
+        return model
+    jvm = SparkContext._active_spark_context._jvm
+    gateway = SparkContext._active_spark_context._gateway
+
+    def head(array, java_type):
+        out = gateway.new_array(java_type, size)
+        jvm.java.lang.System.arraycopy(array, 0, out, 0, size)
+        return out
+
+    ml = jvm.org.apache.spark.ml
+    if kind == "forest":
+        trees = head(whole.trees(), ml.classification.DecisionTreeClassificationModel)
+        part = models.ForestModel(ml.classification.RandomForestClassificationModel(
+            whole.uid(), trees, whole.numFeatures(), whole.numClasses()))
+        part._set(numTrees=size)
+    else:
+        trees = head(whole.trees(), ml.regression.DecisionTreeRegressionModel)
+        weights = head(whole.treeWeights(), jvm.double)
+        part = models.BoostedModel(ml.classification.GBTClassificationModel(
+            whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()))
+        part._set(maxIter=size)
+    part.setFeaturesCol(model.getFeaturesCol())
+    part._transfer_params_to_java()
+    return part
+
+
+def _fit_and_score(kind: str, mllib: dict, sizes: list[int], data: FoldData) -> dict[int, float]:
+    """Balanced accuracy on the fold for each ensemble size, from one fit of the
+    largest size."""
+    model = _learner(kind, {**mllib, SIZE_PARAM[kind]: max(sizes)}).fit(data.train)
+    out = {}
+    for size in sizes:
+        pred = ensemble_head(kind, model, size).transform(data.valid).select(
+            "class", F.col("prediction").cast("int").alias("prediction"))
+        out[size] = float(metrics.balanced_accuracy(pred, by=()).first()["balanced_accuracy"])
+    return out
 
 
 def release(prepared: dict[tuple[int, int], FoldData]) -> None:
@@ -228,17 +274,27 @@ def evaluate_grid(kind: str, cands: list[dict], vectors: DataFrame, folds: DataF
     percentiles = sorted({learner_params(kind, c)[0] for c in cands})
     prepared = prepare_folds(vectors, folds, percentiles, feature_names, weighting, fixed_weight)
     fold_ids = sorted({f for f, _ in prepared})
-    tasks = []
+    # Candidates that differ only in ensemble size share one fit per fold.
+    size_param = SIZE_PARAM[kind]
+    default_size = (models.FOREST_DEFAULTS if kind == "forest" else models.BOOSTED_DEFAULTS)[size_param]
+    groups: dict[tuple, list[tuple[int, int]]] = {}
     for ci, cand in enumerate(cands):
         p, mllib = learner_params(kind, cand)
-        for f in fold_ids:
-            tasks.append((ci, f, mllib, prepared[(f, p)]))
+        size = int(mllib.pop(size_param, default_size))
+        groups.setdefault((p, tuple(sorted(mllib.items()))), []).append((ci, size))
+    tasks = [(p, dict(rest), members, f) for (p, rest), members in groups.items() for f in fold_ids]
+
+    def run(task):
+        p, rest, members, f = task
+        by_size = _fit_and_score(kind, rest, sorted({s for _, s in members}), prepared[(f, p)])
+        return [(ci, f, by_size[s]) for ci, s in members]
+
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scores = list(pool.map(lambda t: (t[0], t[1], _fit_and_score(kind, t[2], t[3])), tasks))
+            scores = [row for rows in pool.map(run, tasks) for row in rows]
     finally:
         release(prepared)
-    return scores
+    return sorted(scores)
 
 
 def best_candidate(scores: list[tuple[int, int, float]]) -> tuple[int, float]:

@@ -98,3 +98,36 @@ def test_cross_validation_scores_each_fold(vectors):
     assert [f for f, _, _ in rows] == [0, 1, 2, 3, 4]
     assert sum(n for _, n, _ in rows) == N_SAMPLES
     assert all(0.0 <= s <= 1.0 for _, _, s in rows)
+
+
+def _fold_rows(vectors):
+    rows = models.fit_rows(vectors)
+    sm = models.AnovaSelector(percentile=100, featureNames=NAMES).fit(rows)
+    return models.ClassWeighter(mode="positive").fit(rows).transform(sm.transform(rows))
+
+
+def _probabilities(model, rows):
+    return [r["p"] for r in model.transform(rows).select(
+        "sample_id", vector_to_array("probability")[1].alias("p")).orderBy("sample_id").collect()]
+
+
+def test_boosted_head_equals_shorter_fit(vectors):
+    rows = _fold_rows(vectors)
+    params = {"maxDepth": 2, "stepSize": 0.3, "subsamplingRate": 0.7, "featureSubsetStrategy": "0.5"}
+    short = models.boosted({**params, "maxIter": 3}).fit(rows)
+    long = models.boosted({**params, "maxIter": 7}).fit(rows)
+    head = tuning.ensemble_head("boosted", long, 3)
+    assert head.getNumTrees == 3
+    assert _probabilities(head, rows) == _probabilities(short, rows)
+
+
+def test_forest_head_keeps_leading_trees(vectors):
+    rows = _fold_rows(vectors)
+    whole = models.forest({"numTrees": 12, "maxDepth": 3}).fit(rows)
+    head = tuning.ensemble_head("forest", whole, 4)
+    assert head.getNumTrees == 4 and head._java_obj.trees()[0].toDebugString() == \
+        whole._java_obj.trees()[0].toDebugString()
+    probs = _probabilities(head, rows)
+    # Each of 4 trees votes with a class share; the mean stays a probability.
+    assert all(0.0 <= p <= 1.0 for p in probs)
+    assert tuning.ensemble_head("forest", whole, 12) is whole
