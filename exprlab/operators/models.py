@@ -21,14 +21,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark import keyword_only
+from pyspark import SparkContext, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasOutputCol, HasInputCol, HasWeightCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -218,10 +219,49 @@ class ClassWeighterModel(Model, _WeighterParams, DefaultParamsReadable, DefaultP
 class ForestModel(RandomForestClassificationModel):
     trees = property(RandomForestClassificationModel.trees.func)
 
+    @staticmethod
+    def _from_java(java_stage) -> "ForestModel":
+        model = ForestModel(java_stage)
+        model._transfer_params_from_java()
+        return model
+
 
 class BoostedModel(GBTClassificationModel):
     trees = property(GBTClassificationModel.trees.func)
 
+    @staticmethod
+    def _from_java(java_stage) -> "BoostedModel":
+        model = BoostedModel(java_stage)
+        model._transfer_params_from_java()
+        return model
+
+
+# Saved MLlib ensemble classes and the lazy models they are read back as.
+_LAZY_MODELS = {
+    "org.apache.spark.ml.classification.RandomForestClassificationModel": ForestModel,
+    "org.apache.spark.ml.classification.GBTClassificationModel": BoostedModel,
+}
+
+
+def load_pipeline(path: str) -> PipelineModel:
+    """Read a saved study pipeline, restoring its ensemble stage as a lazy model
+    (``PipelineModel.load`` would wrap every tree in Python on the way)."""
+    sc = SparkContext._active_spark_context
+    meta = DefaultParamsReader.loadMetadata(path, sc)
+    uids = meta["paramMap"]["stageUids"]
+    stages = []
+    for i, uid in enumerate(uids):
+        stage_path = PipelineSharedReadWrite.getStagePath(uid, i, len(uids), f"{path}/stages")
+        lazy = _LAZY_MODELS.get(DefaultParamsReader.loadMetadata(stage_path, sc)["class"])
+        if lazy is None:
+            stages.append(DefaultParamsReader.loadParamsInstance(stage_path, sc))
+        else:
+            java_class = getattr(sc._jvm.org.apache.spark.ml.classification, lazy.__mro__[1].__name__)
+            stages.append(lazy._from_java(java_class.load(stage_path)))
+    model = PipelineModel(stages)
+    model._resetUid(meta["uid"])
+    return model
+
 
 class Forest(RandomForestClassifier):
     def _create_model(self, java_model) -> ForestModel:

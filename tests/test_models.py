@@ -46,9 +46,13 @@ def test_reloaded_pipeline_predicts_the_same(vectors):
     path = tempfile.mkdtemp(prefix="model-") + "/m"
     model.write().save(path)
     again = PipelineModel.load(path)
+    lazy = models.load_pipeline(path)
     a = sorted(models.score(model, vectors).collect())
     b = sorted(models.score(again, vectors).collect())
     assert a == b
+    assert isinstance(models.learner_of(lazy), models.ForestModel)
+    assert sorted(models.score(lazy, vectors).collect()) == a
+    assert models.selector_of(lazy).selected() == models.selector_of(model).selected()
     assert models.selector_of(again).selected() == models.selector_of(model).selected()
 
 
@@ -70,6 +74,9 @@ def test_boosted_attributions_add_up(spark, vectors):
     assert worst < 1e-6
     unused = set(names) - {r["feature_id"] for r in shap.select("feature_id").distinct().collect()}
     assert all(n in names for n in unused)
+    lazy = models.load_pipeline(path)
+    assert isinstance(models.learner_of(lazy), models.BoostedModel)
+    assert sorted(models.score(lazy, vectors).collect()) == sorted(models.score(model, vectors).collect())
 
 
 def test_fold_selection_ignores_held_out_labels(vectors):
