@@ -35,6 +35,8 @@ BAND_ROWS = 4
 BATCH = 16
 MISS = 1e-7
 CENTRES = 2
+# Members of a bucket's largest group that one task compares with the others.
+PART_ROWS = 2000
 
 _chance = np.random.default_rng(23)
 FLIPS = _chance.integers(0, 2**63, size=BANDS * BAND_ROWS, dtype=np.uint64)
@@ -89,6 +91,12 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, bounds: list[tuple[int, int]])
     return left
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` % of their union."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,10 +148,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
                 part = batch.iloc[first:first + 200]
                 known = {**dict(zip(part["a"], part["ta"])), **dict(zip(part["b"], part["tb"]))}
                 sets = dict(zip(known, shingle_hashes([bytes(t) for t in known.values()], shingle)))
-                good = []
-                for a, b in zip(part["a"], part["b"]):
-                    common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    good.append(100 * common >= percent * (len(sets[a]) + len(sets[b]) - common))
+                good = [similar(sets[a], sets[b], percent) for a, b in zip(part["a"], part["b"])]
                 yield part.loc[good, ["a", "b"]]
 
     return (pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
@@ -175,30 +180,51 @@ def connected_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _across_groups(members: DataFrame, nodes: DataFrame, similarity: float, tasks: int) -> DataFrame:
-    """Pairs within a bucket (key, node, component) that lie in different groups and may be similar."""
-    bounds = least_matches(similarity)
+def _late_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between members of a bucket (key, node, component) that lie in different groups so far.
+
+    A bucket's largest group is dealt over several tasks and meets all others in
+    each; a task joins groups as it finds links, so it emits no more links than
+    groups vanish.
+    """
+    bounds = least_matches(percent / 100)
 
-    def compare(table: pa.Table) -> pa.Table:
+    def link(table: pa.Table) -> pa.Table:
         key, node, component = (table[c].to_numpy() for c in ("key", "node", "component"))
         signed = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, len(FLIPS))
-        order = np.lexsort((component, key))
-        found = [np.zeros((0, 2), np.int64)]
+        largest = table["largest"].to_numpy()
+        _, first, of = np.unique(node, return_index=True, return_inverse=True)
+        text = table["text"]
+        sets = [s for i in range(0, len(first), 200)
+                for s in shingle_hashes(text.take(pa.array(first[i:i + 200])).to_pylist(), shingle)]
+        group, links = component.copy(), []
+        order = np.argsort(key, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
-            # Sorted by group: a member meets only those of later groups.
-            later = np.searchsorted(component[own], component[own], side="right")
-            for i, start in enumerate(later):
-                for first in range(start, len(own), 50_000):
-                    others = own[first:first + 50_000]
-                    near = others[may_be_similar(np.broadcast_to(signed[own[i]], (len(others), len(FLIPS))), signed[others], bounds)]
-                    found.append(np.stack([np.full(len(near), node[own[i]]), node[near]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    mixed_keys = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    return (members.join(mixed_keys, "key").join(nodes.select("node", "signature"), "node")
-            .withColumn("task", F.pmod("key", F.lit(tasks)).cast("int"))
-            .groupBy("task").applyInArrow(compare, "a long, b long").distinct())
+            for i in own[component[own] != largest[own]]:
+                others = own[group[own] != group[i]]
+                near = others[may_be_similar(np.broadcast_to(signed[i], (len(others), len(FLIPS))), signed[others], bounds)]
+                near = near[np.argsort(-(signed[near] == signed[i]).sum(axis=1), kind="stable")]
+                while len(near):
+                    j, near = near[0], near[1:]
+                    if similar(sets[of[i]], sets[of[j]], percent):
+                        links.append((node[i], node[j]))
+                        group[group == group[j]] = group[i]
+                        near = near[group[near] != group[i]]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    open_ = (sizes.groupBy("key").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                      F.max("n").alias("n")).where("groups > 1"))
+    parts = F.floor(F.col("n") / PART_ROWS).cast("int")
+    part = F.when(F.col("component") == F.col("largest"), F.array(F.pmod(F.xxhash64("node"), parts + 1).cast("int"))
+                  ).otherwise(F.sequence(F.lit(0), parts))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    return (members.join(open_, "key").withColumn("part", F.explode(part))
+            .withColumn("task", F.pmod(F.xxhash64("key", "part"), F.lit(tasks)).cast("int"))
+            .join(nodes.select("node", "signature"), "node").join(texts.toDF("node", "text"), "node")
+            .select("task", "key", "node", "component", "largest", "signature", "text")
+            .groupBy("task").applyInArrow(link, "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -234,8 +260,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     groups = connected_groups(spark, links)
     grouped = (shared.select("key", "node").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
-    rest = _written(spark, _verified(_across_groups(grouped, signed, similarity, tasks), texts, shingle, percent), "links")
+    rest = _written(spark, _late_links(grouped, signed, texts, shingle, percent), "links")
     groups = connected_groups(spark, links.unionByName(rest))
     named = nodes.join(groups, "node", "left").select(
         "set_hash", "n_shingles", F.coalesce("component", "node").alias("component_id"))
