@@ -32,9 +32,9 @@ def log2_plus_one(col: Column | str, what: str = "value") -> Column:
 
 
 def clean_label(col: Column | str) -> Column:
-    """Status text trimmed and lower-cased; blank becomes null."""
+    """Status text without surrounding white space, lower-cased; blank becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.lower(F.trim(c))
+    cleaned = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     return F.when(cleaned == "", F.lit(None).cast("string")).otherwise(cleaned)
 
 

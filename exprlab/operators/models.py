@@ -48,7 +48,7 @@ BOOSTED_DEFAULTS = {"maxIter": 100, "stepSize": 0.3, "maxDepth": 6, "subsampling
 # Histogram memory per training pass; a larger budget grows more tree nodes per
 # pass over the data, so a fit needs fewer Spark jobs.
 TREE_MEMORY_MB = 1024
-ROWS_PER_FIT_PARTITION = 20_000
+CELLS_PER_FIT_PARTITION = 8_000_000  # 64 MB of doubles
 
 
 class _SelectorParams(HasInputCol, HasOutputCol, HasLabelCol):
@@ -298,12 +298,12 @@ def study_pipeline(kind: str, percentile: int, params: dict | None = None,
     raise ValueError(f"unknown model kind {kind!r}")
 
 
-def fit_rows(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+def fit_rows(rows: DataFrame) -> DataFrame:
     """Training rows in a fixed layout: hash-partitioned by sample_id into a
-    count that grows with the rows and sorted within partitions, so that a
+    count that grows with rows x genes and sorted within partitions, so that a
     seeded fit repeats exactly for the same rows."""
-    n = rows.count() if n_rows is None else n_rows
-    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
+    n, width = rows.agg(F.count("*"), F.max(F.size("features"))).first()
+    parts = max(1, math.ceil(n * (width or 0) / CELLS_PER_FIT_PARTITION))
     return rows.repartition(parts, "sample_id").sortWithinPartitions("sample_id")
 
 

@@ -9,7 +9,7 @@ never from the cells, because absent cells are zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprlab.functions.columns import display_name, log2_plus_one
@@ -98,17 +98,20 @@ def _dense_arrays(cells: DataFrame, dictionary: DataFrame, n_features: int,
     """One zero-filled array of ``n_features`` values per ``key``.
 
     A present cell keeps its value, null included; an absent cell is 0. Each
-    group holds at most one entry per dictionary feature.
+    group holds at most one entry per dictionary feature. The cells are laid out in
+    order with runs of zeros between them, so the work grows with the features,
+    not with their square.
     """
     positioned = cells.join(dictionary, "feature_id")
     grouped = positioned.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("feature_pos", "value"))).alias("_cells"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(n_features - 1)),
-        lambda i: F.when(F.map_contains_key("_cells", i), F.element_at("_cells", i))
-        .otherwise(F.lit(0.0)))
-    if n_features == 0:
-        dense = F.array().cast("array<double>")
+        F.array_sort(F.collect_list(F.struct("feature_pos", "value"))).alias("_cells"))
+
+    def after_zeros(cell: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.lit(-1)).otherwise(F.get("_cells", i - 1)["feature_pos"])
+        return F.concat(F.array_repeat(F.lit(0.0), cell["feature_pos"] - before - 1), F.array(cell["value"]))
+
+    rest = F.lit(n_features - 1) - F.element_at("_cells", -1)["feature_pos"]
+    dense = F.concat(F.flatten(F.transform("_cells", after_zeros)), F.array_repeat(F.lit(0.0), rest))
     return grouped.select(key, dense.alias("features"))
 
 
@@ -117,31 +120,25 @@ def sample_vectors(dataset: DataFrame, samples: DataFrame, dictionary: DataFrame
     """(sample_id, class, features): dense log values in dictionary order.
 
     ``samples`` lists every labelled sample (sample_id, class), so a sample with
-    no kept-gene cell still gets its all-zero vector. A null value fails the job
-    and names the sample.
+    no kept-gene cell still gets its all-zero vector. A missing value is null.
     """
     arrays = _dense_arrays(dataset.select("sample_id", "feature_id", "value"),
                            dictionary, n_features)
     zeros = F.array_repeat(F.lit(0.0), n_features) if n_features else F.array().cast("array<double>")
-    out = (samples.select("sample_id", F.col("class").cast("int"))
-           .join(arrays, "sample_id", "left")
-           .select("sample_id", "class", F.coalesce("features", zeros).alias("features")))
-    checked = (F.when(F.exists("features", lambda x: x.isNull()),
-                      F.raise_error(F.concat(F.lit("null value in sample "), F.col("sample_id"))))
-               .otherwise(F.col("features")))
-    return out.select("sample_id", "class", checked.alias("features"))
+    return (samples.select("sample_id", F.col("class").cast("int"))
+            .join(arrays, "sample_id", "left")
+            .select("sample_id", "class", F.coalesce("features", zeros).alias("features")))
 
 
 def model_vectors(dataset: DataFrame, samples: DataFrame, dictionary: DataFrame,
                   n_features: int) -> DataFrame:
     """(sample_id, class, features) as :func:`sample_vectors`, but a missing value
-    becomes NaN instead of failing the job, so model pipelines can fill it from
-    their training rows."""
+    is NaN instead of null, so model pipelines can fill it from their training
+    rows."""
     arrays = _dense_arrays(dataset.select("sample_id", "feature_id", "value"),
                            dictionary, n_features)
     zeros = F.array_repeat(F.lit(0.0), n_features) if n_features else F.array().cast("array<double>")
-    filled = F.transform(F.coalesce("features", zeros),
-                         lambda x: F.coalesce(x, F.lit(float("nan"))))
+    filled = F.transform(F.coalesce("features", zeros), lambda x: F.coalesce(x, F.lit(float("nan"))))
     return (samples.select("sample_id", F.col("class").cast("int"))
             .join(arrays, "sample_id", "left")
             .select("sample_id", "class", filled.alias("features")))

@@ -21,14 +21,11 @@ DEFAULT_SEED = 42
 TEST_SIZE = 0.2
 N_FOLDS = 5
 RANK_BUCKET_HEX = 3  # 16 ** 3 = 4096 hash buckets per class
-MAX_CLASSES = 10_000
 
 
 def class_counts(samples: DataFrame) -> dict[int, int]:
     """{class: rows}; the class list is small and goes to the driver."""
     rows = samples.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{len(rows)} classes; at most {MAX_CLASSES} are supported")
     return {int(r["class"]): int(r["n"]) for r in rows}
 
 

@@ -177,8 +177,7 @@ def prepare_folds(vectors: DataFrame, folds: DataFrame, percentiles: list[int],
         weights = _weights(train_counts, weighting, fixed_weight)
         wmodel = models.ClassWeighterModel(mode=weighting, classes=sorted(weights),
                                            weights=[weights[c] for c in sorted(weights)])
-        n_train = sum(train_counts.values())
-        train_rows = models.fit_rows(keyed.filter(F.col("fold") != f).drop("fold"), n_train)
+        train_rows = models.fit_rows(keyed.filter(F.col("fold") != f).drop("fold"))
         valid_rows = keyed.filter(F.col("fold") == f).drop("fold")
         for p in percentiles:
             sm = selectors[(f, p)]
@@ -302,7 +301,8 @@ def best_candidate(scores: list[tuple[int, int, float]]) -> tuple[int, float]:
     per: dict[int, list[float]] = {}
     for c, _, s in scores:
         per.setdefault(c, []).append(s)
-    means = {c: statistics.fmean(v) for c, v in per.items()}
+    # Added in order of size, so equal score sets tie exactly.
+    means = {c: sum(sorted(v)) / len(v) for c, v in per.items()}
     top = max(means.values())
     winner = min(c for c, m in means.items() if m == top)
     return winner, means[winner]

@@ -156,17 +156,43 @@ def tuned_search(spark: SparkSession, data_dir: str, kind: str = "forest",
         return persist.load_search(spark, folder)
 
 
-def grid_search(spark: SparkSession, data_dir: str, kind: str = "forest") -> DataFrame:
+def untuned_model(spark: SparkSession, data_dir: str, kind: str) -> dict:
+    """The untuned pipeline of ``kind`` fitted on the training split, saved and
+    read back; same keys as a saved search, without scores."""
+    s = study(spark, data_dir)
+    folder = new_run_folder(spark, "models", f"untuned_{kind}")
+    persist.save_model(spark, _fit(s, kind, UNTUNED[kind], _split_rows(s, "train")), folder,
+                       s.feature_names, s.codes)
+    mark_complete(spark, folder)
+    model, names, codes = persist.load_model(spark, folder)
+    return {"kind": kind, "folder": folder, "model": model, "feature_names": names, "codes": codes}
+
+
+def _saved_model(spark: SparkSession, data_dir: str, kind: str, tuned: bool) -> dict:
+    return (tuned_search if tuned else untuned_model)(spark, data_dir, kind)
+
+
+def grid_search(spark: SparkSession, data_dir: str, kind: str = "forest",
+                grid: dict | None = None) -> DataFrame:
     """(candidate, fold, score) of every candidate of the study's grid, by
     stratified five-fold balanced accuracy on the training split; the winner is
     refitted on the whole training split and saved with all scores."""
-    return tuned_search(spark, data_dir, kind)["scores"].select("candidate", "fold", "score")
+    return tuned_search(spark, data_dir, kind, grid)["scores"].select("candidate", "fold", "score")
 
 
-def best_candidate(spark: SparkSession, data_dir: str, kind: str = "forest") -> DataFrame:
+def best_candidate(spark: SparkSession, data_dir: str, kind: str = "forest",
+                   grid: dict | None = None) -> DataFrame:
     """The winning candidate: highest mean fold score, ties to the lowest number."""
-    scores = tuned_search(spark, data_dir, kind)["scores"]
-    means = scores.groupBy("candidate").agg(F.avg("score").alias("mean"),
+    return winner_of(tuned_search(spark, data_dir, kind, grid)["scores"])
+
+
+def winner_of(scores: DataFrame) -> DataFrame:
+    """The row of :func:`best_candidate` from (candidate, fold, score, params_json).
+
+    Scores are added in order of size, so equal score sets have equal means
+    whatever folds they come from."""
+    total = F.aggregate(F.sort_array(F.collect_list("score")), F.lit(0.0), lambda a, x: a + x)
+    means = scores.groupBy("candidate").agg((total / F.count("score")).alias("mean"),
                                             F.first("params_json").alias("params_json"))
     from pyspark.sql import Window
     w = Window.orderBy(F.desc("mean"), "candidate")
@@ -174,12 +200,13 @@ def best_candidate(spark: SparkSession, data_dir: str, kind: str = "forest") ->
             .select("candidate", persist.params_map().alias("params"), "mean"))
 
 
-def nested_cv(spark: SparkSession, data_dir: str, kind: str = "forest") -> DataFrame:
+def nested_cv(spark: SparkSession, data_dir: str, kind: str = "forest",
+              grid: dict | None = None) -> DataFrame:
     """Nested 5 x 5 cross-validation: per outer fold the grid search runs on the
     other folds and its winner is scored on the fold; the outer-fold scores are
     written as a table."""
     s = study(spark, data_dir)
-    rows = tuning.nested_cv(kind, GRIDS[kind], s.model_vectors, s.labelled, s.feature_names)
+    rows = tuning.nested_cv(kind, grid or GRIDS[kind], s.model_vectors, s.labelled, s.feature_names)
     df = spark.createDataFrame(
         [(f, sc, c, tuning.params_text(p)) for f, sc, c, p in rows],
         "fold int, score double, candidate int, params map<string,string>")
@@ -199,9 +226,9 @@ def cv_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Saved models -------------------------------------------------------------------
 
-def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_importances(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Mean impurity-decrease importance of each gene the tuned forest saw."""
-    saved = tuned_search(spark, data_dir, "forest")
+    saved = _saved_model(spark, data_dir, "forest", tuned)
     return explain.forest_importances(saved["model"], saved["feature_names"])
 
 
@@ -209,9 +236,9 @@ def _boosted_nodes(spark: SparkSession, saved: dict) -> DataFrame:
     return explain.node_table(spark, f"{saved['folder']}/model", len(saved["model"].stages) - 1)
 
 
-def boosted_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_importances(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Average split gain of each gene the tuned boosted model saw, normalised."""
-    saved = tuned_search(spark, data_dir, "boosted")
+    saved = _saved_model(spark, data_dir, "boosted", tuned)
     sel = models.selector_of(saved["model"])
     return explain.boosted_importances(_boosted_nodes(spark, saved), sel.selected_names())
 
@@ -223,11 +250,12 @@ def _rank_top(df: DataFrame, value: str, k: int = TOP_K) -> DataFrame:
             .filter(F.col("rank") <= k).select("rank", "feature_id", value))
 
 
-def top_features(spark: SparkSession, data_dir: str, model: str = "forest") -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, model: str = "forest",
+                 tuned: bool = True) -> DataFrame:
     """The twenty most important genes of the tuned model, largest first,
     written as a table."""
-    imp = (forest_importances(spark, data_dir) if model == "forest"
-           else boosted_importances(spark, data_dir).select("feature_id", "importance"))
+    imp = (forest_importances(spark, data_dir, tuned) if model == "forest"
+           else boosted_importances(spark, data_dir, tuned).select("feature_id", "importance"))
     return persist.write_table(spark, _rank_top(imp, "importance"), "top_features", model)
 
 
@@ -249,12 +277,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("same", F.col("probability_before") == F.col("probability_after")))
 
 
-def refit_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_saved_params(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Fit a fresh pipeline with the saved tuned forest's parameters on the
     training split; (name, value) of the parameters used, equal to the saved
     ones. The new model is saved beside the search, which stays unchanged."""
     s = study(spark, data_dir)
-    saved = tuned_search(spark, data_dir, "forest")
+    saved = _saved_model(spark, data_dir, "forest", tuned)
     params = _saved_params(saved)
     model = _fit(s, "forest", params, _split_rows(s, "train"))
     folder = new_run_folder(spark, "models", "refit")
@@ -296,12 +324,12 @@ def search_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("candidate", "mean_before", "mean_after", "is_best"))
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Every labelled sample scored by a pipeline with the tuned forest's
     parameters refitted without its fold (optimistic for training samples, as
     the parameters were tuned on them)."""
     s = study(spark, data_dir)
-    params = _saved_params(tuned_search(spark, data_dir, "forest"))
+    params = _saved_params(_saved_model(spark, data_dir, "forest", tuned))
     keyed = s.model_vectors.join(s.folds.select("sample_id", "fold"), "sample_id")
     parts = []
     for f in range(sampling.N_FOLDS):
@@ -316,11 +344,11 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                "out_of_fold_scores")
 
 
-def cv_curve_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_curve_study(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Mean ROC and precision-recall curves with one-deviation bands, from the
     tuned forest refitted in five stratified folds, with mean and deviation of
     the fold AUC and average precision."""
-    scored = out_of_fold_scores(spark, data_dir)
+    scored = out_of_fold_scores(spark, data_dir, tuned)
     roc = curves.roc_band(curves.roc_grid(curves.roc_points(scored)))
     pr = curves.pr_band(curves.pr_grid(curves.pr_points(scored)))
     auc = curves.roc_auc(scored).filter(F.col("auc").isNotNull()).agg(
@@ -355,8 +383,8 @@ def _new_sample_rows(spark: SparkSession, data_dir: str, saved: dict) -> DataFra
     return vectors.withColumn("has_missing", missing)
 
 
-def _predict_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    saved = tuned_search(spark, data_dir, "forest")
+def _predict_new(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
+    saved = _saved_model(spark, data_dir, "forest", tuned)
     rows = _new_sample_rows(spark, data_dir, saved).cache()
     unscored = rows.filter("has_missing").select("sample_id")
     persist.write_table(spark, unscored.withColumn("reason", F.lit("missing value")),
@@ -367,23 +395,23 @@ def _predict_new(spark: SparkSession, data_dir: str) -> DataFrame:
                     "prediction", "left")
 
 
-def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_labels(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Predicted class of every wide-matrix sample under the saved tuned forest;
     samples missing a value the model needs are not scored and are reported."""
-    return _predict_new(spark, data_dir).select("sample_id", "prediction", "label")
+    return _predict_new(spark, data_dir, tuned).select("sample_id", "prediction", "label")
 
 
-def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_probability(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Probability of class 1 for every wide-matrix sample under the saved tuned
     forest (null for samples that could not be scored)."""
-    return _predict_new(spark, data_dir).select("sample_id", "probability")
+    return _predict_new(spark, data_dir, tuned).select("sample_id", "probability")
 
 
 # Explanations ---------------------------------------------------------------------
 
-def _shap(spark: SparkSession, data_dir: str):
+def _shap(spark: SparkSession, data_dir: str, tuned: bool = True):
     s = study(spark, data_dir)
-    saved = tuned_search(spark, data_dir, "boosted")
+    saved = _saved_model(spark, data_dir, "boosted", tuned)
     model = saved["model"]
     sel = models.selector_of(model)
     nodes = _boosted_nodes(spark, saved).toPandas()
@@ -393,14 +421,14 @@ def _shap(spark: SparkSession, data_dir: str):
     return s, sel, shap
 
 
-def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_shap(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Path-dependent tree Shapley values of the saved tuned boosted model for
     every labelled sample, in log-odds, after the model's own gene selection."""
-    return _shap(spark, data_dir)[2]
+    return _shap(spark, data_dir, tuned)[2]
 
 
-def _top_shap(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    s, sel, shap = _shap(spark, data_dir)
+def _top_shap(spark: SparkSession, data_dir: str, tuned: bool = True) -> tuple[DataFrame, list[str]]:
+    s, sel, shap = _shap(spark, data_dir, tuned)
     n = s.labelled.count()
     names = sel.selected_names()
     zeros = spark.createDataFrame([(f, 0.0) for f in names], "feature_id string, phi double")
@@ -408,15 +436,15 @@ def _top_shap(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]
     return explain.top_by_mean_abs(shap, n, TOP_K), names
 
 
-def top_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_shap(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """The twenty genes of largest mean absolute attribution."""
-    return _top_shap(spark, data_dir)[0]
+    return _top_shap(spark, data_dir, tuned)[0]
 
 
-def shap_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_study(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Top genes of the saved tuned boosted model by mean absolute Shapley value,
     with their display names."""
-    top, _ = _top_shap(spark, data_dir)
+    top, _ = _top_shap(spark, data_dir, tuned)
     from exprlab.functions.columns import display_name
     return top.select("rank", "feature_id", display_name("feature_id").alias("display_name"),
                       "mean_abs")

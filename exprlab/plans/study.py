@@ -26,7 +26,7 @@ from exprlab.sources.tables import STUDY_TABLES, read_table, table_path
 
 # Bumped whenever a materialised table's definition changes, so older written
 # tables are not reused.
-TABLE_VERSION = "1"
+TABLE_VERSION = "2"
 
 
 class StudyData:
@@ -179,14 +179,16 @@ class StudyData:
         return self.holdout.filter(F.col("split") == "train").select("sample_id", "class")
 
 
-_STUDIES: dict[tuple[int, str], StudyData] = {}
+_STUDIES: dict[tuple[str, str], StudyData] = {}
 _STUDIES_LOCK = threading.Lock()
 
 
 def study(spark: SparkSession, data_dir: str) -> StudyData:
-    """The session's ``StudyData`` for ``data_dir`` (built once, then shared)."""
-    key = (id(spark), data_dir.rstrip("/"))
+    """The application's ``StudyData`` for ``data_dir``, built again when its input files change."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    current = StudyData(spark, data_dir)
     with _STUDIES_LOCK:
-        if key not in _STUDIES:
-            _STUDIES[key] = StudyData(spark, data_dir)
+        known = _STUDIES.get(key)
+        if known is None or known.fingerprint != current.fingerprint:
+            _STUDIES[key] = current
         return _STUDIES[key]

@@ -28,12 +28,6 @@ DEFAULT_CONF = {
     "spark.scheduler.mode": "FAIR",
 }
 
-# Extra settings for a local session, where the driver is also the executor.
-LOCAL_CONF = {
-    "spark.driver.memory": "16g",
-}
-
-
 def build_session(app: str = "exprlab", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
@@ -46,9 +40,6 @@ def build_session(app: str = "exprlab", master: str | None = None,
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            for key, value in LOCAL_CONF.items():
-                builder = builder.config(key, value)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

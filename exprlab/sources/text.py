@@ -13,6 +13,8 @@ sample key.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def read_matrix(spark: SparkSession, path: str, sep: str = "\t") -> tuple[DataFr
 
     cells: (sample_id, gene_id, value) with every cell of the file, zeros
     included, missing values null; samples: (sample_id) in header order. A
-    sample key that occurs twice in the header fails the job.
+    sample key that occurs twice in the header fails the job, and so does a row
+    with another number of fields.
     """
     lines = spark.read.text(path)
     header_line = lines.first()
@@ -36,11 +39,14 @@ def read_matrix(spark: SparkSession, path: str, sep: str = "\t") -> tuple[DataFr
     names = header[1:] if len(header) == width else header
     if len(names) != width - 1:
         raise ValueError(f"header has {len(header)} fields but rows have {width}")
-    duplicated = sorted({n for n in names if names.count(n) > 1})
+    duplicated = sorted(n for n, times in Counter(names).items() if times > 1)
     if duplicated:
         raise ValueError(f"sample keys occur twice in the header: {duplicated}")
     positions = spark.createDataFrame(list(enumerate(names)), "pos int, sample_id string")
-    fields = F.split(F.col("value"), sep)
+    split = F.split(F.col("value"), sep)
+    # A shorter row would lose cells, which then count as zeros.
+    fields = F.when(F.size(split) == width, split).otherwise(F.raise_error(F.concat(
+        F.lit(f"expected {width} fields, found "), F.size(split).cast("string"), F.lit(" in row "), split[0])))
     rows = lines.filter(F.col("value") != header_line["value"]).select(
         fields[0].alias("gene_id"), F.slice(fields, 2, width - 1).alias("vals"))
     raw = rows.select("gene_id", F.posexplode("vals").alias("pos", "text"))

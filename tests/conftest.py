@@ -18,7 +18,7 @@ def data_dir(name: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="exprlab-test-")
     session = build_session(app="exprlab-tests", master="local[8]", shuffle_partitions=8,
-                            checkpoint_dir=scratch, extra_conf={"exprlab.reuseWritten": "false"})
+                            checkpoint_dir=scratch, extra_conf={"exprlab.reuseWritten": "false", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
