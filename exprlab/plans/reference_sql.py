@@ -12,7 +12,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 SHARED = ("study_views", "anova_views", "percentile_views", "variance_views", "curve_views",
-          "split_views")
+          "split_views", "load_views")
 
 
 def _read(name: str) -> str:

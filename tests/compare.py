@@ -1,6 +1,7 @@
 """Helpers to compare Spark results with DuckDB reference results."""
 
 import math
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -15,6 +16,8 @@ def _norm(v, digits=6):
             return "inf" if v > 0 else "-inf"
         r = round(v, digits)
         return 0.0 if r == 0 else r
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
