@@ -6,6 +6,8 @@ the tasks that evaluate it.
 
 from math import exp, isnan, lgamma, log, log1p
 
+import pandas as pd
+
 
 def two_group_p_value(f: float, n: int) -> float:
     """The chance that an F variable with 1 and ``n - 2`` degrees of freedom exceeds ``f``.
@@ -28,6 +30,11 @@ def two_group_p_value(f: float, n: int) -> float:
     return 1 - front / b * _fraction(b, a, rest)
 
 
+def two_group_p_values(f: pd.Series, n: pd.Series) -> pd.Series:
+    """The p-value of each pair; missing where ``f`` is."""
+    return pd.Series([two_group_p_value(a, b) for a, b in zip(f, n)], dtype=float)
+
+
 def _fraction(a: float, b: float, x: float) -> float:
     """The continued fraction of the incomplete beta function, from its first convergents on."""
     before, now = (0.0, 1.0), (1.0, 1.0)  # numerator and denominator of the last two convergents

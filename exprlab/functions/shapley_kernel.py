@@ -13,11 +13,18 @@ import math
 import numpy as np
 import pandas as pd
 
+# Samples and leaves handled at once: arrays of 512 x 2048 x path length.
+ROW_CHUNK = 512
 LEAF_CHUNK = 2048
 
 
 def shapley_batch(x, by_depth, n_features):
     """(samples, features) attributions of one batch of samples."""
+    parts = [_shapley_rows(x[i:i + ROW_CHUNK], by_depth, n_features) for i in range(0, len(x), ROW_CHUNK)]
+    return np.concatenate(parts) if parts else np.zeros((0, n_features))
+
+
+def _shapley_rows(x, by_depth, n_features):
     phi = np.zeros((x.shape[0], n_features))
     for d, g in by_depth.items():
         if d == 0:

@@ -2,9 +2,10 @@
 
 Scored rows ``(fold, class, score)`` are first reduced to one row per distinct
 score per fold with its positive and negative counts. Running counts in falling
-score order are then computed without a window over a whole fold: scores are
-cut into equal-width buckets of the fold's score range, bucket totals give
-offsets, and each (fold, bucket) window ranks only its own scores. A point's
+score order are then computed without a window over a whole fold: rows are
+dealt by ranges of (fold, score) that hold about equally many rows, however the
+scores crowd; range totals give offsets, and each window ranks only the scores of
+one fold in one range. A point's
 neighbour is found by an equi-join on (fold, index + 1). Resampling onto the
 100-point grid explodes, for each curve segment, only the grid points it covers,
 so the work stays linear in the number of points.
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from exprlab.functions.columns import grid_value
 
 GRID_POINTS = 100
-SCORE_BUCKETS = 1024
 
 
 def threshold_counts(scored: DataFrame, by: str = "fold") -> DataFrame:
@@ -31,30 +31,20 @@ def threshold_counts(scored: DataFrame, by: str = "fold") -> DataFrame:
 
 
 def ordered_running(df: DataFrame, by: str, key: str, sums: tuple[str, ...] = (),
-                    buckets: int = SCORE_BUCKETS) -> DataFrame:
+                    keep_range: bool = False) -> DataFrame:
     """Adds ``idx`` (0-based position by falling ``key`` within ``by``; null and
     +infinity come first) and, for each column c of ``sums``, ``run_c``: its sum
     over this row and all rows before it. Keys must be unique within a group.
 
-    The order is split into equal-width buckets of the group's finite key range;
-    bucket totals become offsets and each (group, bucket) window sorts only its
-    own rows, so no task holds a whole group.
+    Rows are partitioned by ranges of the order; range totals become offsets and
+    each (group, range) window sorts only its own rows, so no task holds a whole
+    group. ``keep_range`` keeps the range's number as ``_b``.
     """
-    # The input is referenced four times below; a reliable checkpoint (written to
-    # the session's checkpoint folder) keeps the plan small and is recomputed
-    # from nothing upstream if an executor is lost.
-    df = df.checkpoint(eager=True)
-    inf = float("inf")
-    k = F.coalesce(F.col(key), F.lit(inf))
-    finite = F.when((k != F.lit(inf)) & (k != F.lit(-inf)), k)
-    keyed = df.withColumn("_k", k)
-    rng = keyed.groupBy(by).agg(F.min(finite).alias("_lo"), F.max(finite).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = (F.when(F.col("_hi").isNull() | (F.col("_k") >= F.col("_hi")), F.lit(0))
-              .when(F.col("_k") <= F.col("_lo"), F.lit(buckets - 1))
-              .otherwise(F.least(F.floor((F.col("_hi") - F.col("_k")) / width * buckets),
-                                 F.lit(buckets - 1)))).cast("int")
-    keyed = keyed.join(F.broadcast(rng), by).withColumn("_b", bucket)
+    # The ranges come from a sample, so a reliable checkpoint (written to the
+    # session's checkpoint folder) keeps them the same for both uses below.
+    keyed = (df.withColumn("_k", F.coalesce(F.col(key), F.lit(float("inf"))))
+             .repartitionByRange(by, F.desc("_k"))
+             .withColumn("_b", F.spark_partition_id()).checkpoint(eager=True))
     totals = keyed.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_rows"),
                                          *[F.sum(c).alias(f"_bsum_{c}") for c in sums])
     before = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,16 +57,16 @@ def ordered_running(df: DataFrame, by: str, key: str, sums: tuple[str, ...] = ()
         "idx", F.col("_orows") + F.row_number().over(within) - 1)
     for c in sums:
         out = out.withColumn(f"run_{c}", F.col(f"_osum_{c}") + F.sum(c).over(upto))
-    drop = ["_k", "_lo", "_hi", "_b", "_orows", *[f"_osum_{c}" for c in sums]]
+    drop = ["_k", *([] if keep_range else ["_b"]), "_orows", *[f"_osum_{c}" for c in sums]]
     return out.drop(*drop)
 
 
-def running_counts(counts: DataFrame, by: str = "fold", buckets: int = SCORE_BUCKETS) -> DataFrame:
+def running_counts(counts: DataFrame, by: str = "fold") -> DataFrame:
     """Adds, in falling score order within ``by``: idx (0-based), tps and fps
     (positives and negatives at or above the score), and the group totals
     P and N."""
     totals = counts.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    run = ordered_running(counts, by, "score", ("pos", "neg"), buckets)
+    run = ordered_running(counts, by, "score", ("pos", "neg"))
     return (run.join(F.broadcast(totals), by)
             .select(by, "score", "pos", "neg", "P", "N", "idx",
                     F.col("run_pos").alias("tps"), F.col("run_neg").alias("fps")))

@@ -11,9 +11,10 @@ zero-filled and never shuffled more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exprlab.functions import f_distribution
 from exprlab.functions.columns import ranking_score
 
 STUDY_PERCENTILES = (20, 25, 45, 50)
@@ -155,6 +156,44 @@ def rank_by_score(selected: DataFrame, group_cols: tuple[str, ...] = ()) -> Data
     return selected.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def differential_genes(cells: DataFrame, class_sizes: DataFrame, features: DataFrame, genes: DataFrame) -> DataFrame:
+    """Each gene's difference between cases (class 0) and controls (class 1), its
+    ANOVA F, p-value and false discovery rate (Benjamini-Hochberg).
+
+    Genes that cannot be tested (constant, a class without values, fewer than
+    three values) have null scores. Other classes than 0 and 1 fail the job.
+    """
+    sizes = {r["class"]: r["n_class"] for r in class_sizes.orderBy("class").limit(3).collect()}
+    if set(sizes) != {0, 1}:
+        raise ValueError(f"expected the classes 0 and 1, found {sorted(sizes)}")
+    p_value = F.pandas_udf(f_distribution.two_group_p_values, "double")
+
+    def of_class(c: int, name: str, absent: float) -> Column:
+        # A gene without any cell in a class is 0 in all of its samples.
+        here = F.col("class") == c
+        return F.when(F.count(F.when(here, 1)) == 0, F.lit(absent)).otherwise(F.max(F.when(here, F.col(name))))
+
+    means = (features.select("feature_id").join(class_moments(cells, class_sizes), "feature_id", "left")
+             .groupBy("feature_id")
+             .agg(of_class(0, "n", sizes[0]).cast("long").alias("n_case"), of_class(0, "mean", 0.0).alias("mean_case"),
+                  of_class(1, "n", sizes[1]).cast("long").alias("n_control"), of_class(1, "mean", 0.0).alias("mean_control"))
+             .withColumn("n", F.col("n_case") + F.col("n_control")))
+    testable = (F.col("n_case") > 0) & (F.col("n_control") > 0) & (F.col("n") > 2) & ~F.isnan("f_score")
+    tested = (means.join(anova_scores(cells, class_sizes), "feature_id", "left")
+              .withColumn("f_score", F.when(testable, F.col("f_score")))
+              .withColumn("p_value", p_value("f_score", "n")))
+    # One row per gene, so these windows hold no more than the gene dictionary.
+    by_p = Window.partitionBy(F.col("p_value").isNull())
+    tests, up_to = F.count("p_value").over(by_p), F.count("p_value").over(by_p.orderBy("p_value"))
+    adjusted = tested.withColumn(
+        "_q", F.when(F.col("p_value").isNotNull(), F.least(tests * F.col("p_value") / up_to, F.lit(1.0))))
+    names = genes.select(F.col("gene_id").alias("feature_id"), "symbol", "biotype")
+    return (adjusted.withColumn("q_value", F.min("_q").over(by_p.orderBy(F.desc("p_value"))))
+            .join(names, "feature_id", "left")
+            .select("feature_id", "symbol", "biotype", "n", "mean_case", "mean_control",
+                    (F.col("mean_case") - F.col("mean_control")).alias("log2_fc"), "f_score", "p_value", "q_value"))
+
+
 # Variance family ------------------------------------------------------------
 
 def feature_moments(cells: DataFrame, n_samples: int) -> DataFrame:

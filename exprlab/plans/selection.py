@@ -26,6 +26,13 @@ def feature_ranking(spark: SparkSession, data_dir: str, percentile: int = sel.DE
     return sel.rank_by_score(kept).select("rank", "feature_id", "f_score")
 
 
+def differential_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept gene tested for different expression in cases and controls."""
+    s = study(spark, data_dir)
+    return sel.differential_genes(s.dataset, sel.class_sizes_of(s.labelled), s.prevalent,
+                                  s.table("genes", ["gene_id", "symbol", "biotype"]))
+
+
 def percentile_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes kept at each percentile of the study's grid (20, 25, 45, 50)."""
     return sel.percentile_selection(_scores(study(spark, data_dir)), sel.STUDY_PERCENTILES)

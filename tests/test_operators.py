@@ -68,6 +68,39 @@ def test_anova_and_percentiles(small):
     assert {r["feature_id"] for r in sel.variance_quantile_filter(v).collect()} == {"g_flat", "g_sig"}
 
 
+def test_differential_genes(spark):
+    # Log values of two cases (class 0) and two controls; null is missing, no row is 0.
+    cells = spark.createDataFrame([
+        ("a", "up", 3.0, 0), ("b", "up", 5.0, 0), ("c", "up", 1.0, 1), ("d", "up", 1.0, 1),
+        ("a", "clear", 2.0, 0), ("b", "clear", 2.0, 0),
+        ("a", "gap", None, 0), ("b", "gap", None, 0), ("c", "gap", 1.0, 1)],
+        "sample_id string, feature_id string, value double, class int")
+    sizes = spark.createDataFrame([(0, 2), (1, 2)], "class int, n_class long")
+    features = spark.createDataFrame([("up",), ("clear",), ("gap",), ("none",)], "feature_id string")
+    genes = spark.createDataFrame([("up", "UP", "coding")], "gene_id string, symbol string, biotype string")
+    found = {r["feature_id"]: tuple(r)[1:] for r in sel.differential_genes(cells, sizes, features, genes).collect()}
+    p = 1 - math.sqrt(9 / 11)  # F = 9 with 1 and 2 degrees of freedom
+    assert found["up"] == pytest.approx(("UP", "coding", 4, 4.0, 1.0, 3.0, 9.0, p, p))
+    assert found["clear"] == (None, None, 4, 2.0, 0.0, 2.0, math.inf, 0.0, 0.0)
+    assert found["gap"] == (None, None, 2, None, 0.5, None, None, None, None)
+    assert found["none"] == (None, None, 4, 0.0, 0.0, 0.0, None, None, None)
+    with pytest.raises(ValueError):
+        sel.differential_genes(cells, sizes.where("class = 0"), features, genes)
+
+
+def test_crowded_scores_are_dealt_evenly(spark):
+    # Invented scores, nearly all of them close to 0.
+    scores = spark.range(20_000).select(F.lit(0).alias("fold"), (F.pow(F.col("id") / 20_000, 12)).alias("score"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run = curves.ordered_running(scores.withColumn("one", F.lit(1)), "fold", "score", ("one",), keep_range=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert run.where("run_one <> idx + 1").count() == 0
+    sizes = [r["count"] for r in run.groupBy("_b").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 20_000 / 4
+
+
 def test_display_names_collide(spark):
     feats = spark.createDataFrame([("g[a]<b>",), ("ga>b",), ("gab>",), ("X",)], "feature_id string")
     out = {r["feature_id"]: (r["display_name"], r["collides"]) for r in prepare.display_names(feats).collect()}

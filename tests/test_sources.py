@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from exprlab.sources import quant as quant_src, text, wide
-from exprlab.streaming.store import MatrixStore
+from exprlab.streaming.quant_stream import QUANT_SCHEMA, start_quant_stream
+from exprlab.streaming.store import STATE_SCHEMA, MatrixStore
 
 
 def ts(day, hour=0):
@@ -79,6 +80,34 @@ def test_store_is_order_independent(spark, tables):
         assert sorted(store.matrix().collect()) == expected
 
 
+def test_store_rewrites_only_touched_buckets(spark):
+    runs = spark.createDataFrame([("R", ts(1), True)], "run_id string, started_at timestamp, qc_pass boolean")
+    row = lambda i, day: ("R", f"S{i}", "g", float(i + day), ts(day))
+    batch = lambda rows: spark.createDataFrame(rows, STATE_SCHEMA)
+    store = MatrixStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.merge(batch([row(i, 1) for i in range(1, 200)]), runs, 0)
+    versions = [store.merge(batch([row(7, day)]), runs, day) for day in (2, 3, 4)]
+    written = [[n for n in os.listdir(f"{v}/rows") if n.startswith("bucket=")] for v in versions]
+    assert [len(w) for w in written] == [0, 1, 1]  # the first one has been replaced and removed
+    found = {r["sample_id"]: r["value"] for r in store.matrix().collect()}
+    assert found == {f"S{i}": i + (4.0 if i == 7 else 1.0) for i in range(1, 200)}
+    with pytest.raises(ValueError):
+        store.merge(batch([row(7, 5)]), runs, 1)
+
+
+def test_stream_continues_after_a_stop(spark, tables):
+    quant, runs = tables
+    folder = tempfile.mkdtemp(prefix="stream-")
+    rows = quant.collect()
+    for part in (rows[::2], rows[1::2]):
+        spark.createDataFrame(part, QUANT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/quant")
+        # A new store and query each time, as after a restart of the job.
+        store = MatrixStore(spark, f"{folder}/store")
+        start_quant_stream(spark, f"{folder}/quant", runs, store, f"{folder}/progress").awaitTermination()
+    assert store.latest_version()[0] == 1
+    assert sorted(store.matrix().collect()) == sorted(quant_src.quant_matrix(quant, runs).collect())
+
+
 def test_wide_matrix_quarantine(spark):
     cols = spark.createDataFrame([("M", 0, "s1"), ("M", 1, "s2"), ("M", 2, None), ("M", 3, "s2")],
                                  "matrix_id string, col_pos int, sample_id string")
