@@ -45,12 +45,12 @@ def _classes(s: StudyData) -> list[int]:
     return sorted(r["class"] for r in s.codes.select("class").collect())
 
 
-def _fit(s: StudyData, kind: str, params: dict, rows: DataFrame):
+def fit_pipeline(s: StudyData, kind: str, params: dict, rows: DataFrame):
     return tuning.pipeline_for(kind, params, s.feature_names).fit(models.fit_rows(rows))
 
 
 def _holdout_scores(s: StudyData, kind: str, params: dict) -> DataFrame:
-    model = _fit(s, kind, params, _split_rows(s, "train"))
+    model = fit_pipeline(s, kind, params, _split_rows(s, "train"))
     return models.score(model, _split_rows(s, "test"))
 
 
@@ -112,7 +112,7 @@ def selected_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selection (25 percent, training split) and forest fitted as one pipeline:
     (feature_id, f_score, importance) of the genes it uses."""
     s = study(spark, data_dir)
-    model = _fit(s, "forest", tuning.FOREST_UNTUNED, _split_rows(s, "train"))
+    model = fit_pipeline(s, "forest", tuning.FOREST_UNTUNED, _split_rows(s, "train"))
     sel = models.selector_of(model)
     f_scores = dict(zip(sel.selected_names(), sel.getOrDefault(sel.fScores)))
     imp = explain.forest_importances(model, s.feature_names)
@@ -161,7 +161,7 @@ def untuned_model(spark: SparkSession, data_dir: str, kind: str) -> dict:
     read back; same keys as a saved search, without scores."""
     s = study(spark, data_dir)
     folder = new_run_folder(spark, "models", f"untuned_{kind}")
-    persist.save_model(spark, _fit(s, kind, UNTUNED[kind], _split_rows(s, "train")), folder,
+    persist.save_model(spark, fit_pipeline(s, kind, UNTUNED[kind], _split_rows(s, "train")), folder,
                        s.feature_names, s.codes)
     mark_complete(spark, folder)
     model, names, codes = persist.load_model(spark, folder)
@@ -236,14 +236,18 @@ def _boosted_nodes(spark: SparkSession, saved: dict) -> DataFrame:
     return explain.node_table(spark, f"{saved['folder']}/model", len(saved["model"].stages) - 1)
 
 
+def split_gains_of(spark: SparkSession, saved: dict) -> DataFrame:
+    """Gene importances of a saved boosted model."""
+    names = models.selector_of(saved["model"]).selected_names()
+    return explain.boosted_importances(_boosted_nodes(spark, saved), names)
+
+
 def boosted_importances(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
     """Average split gain of each gene the tuned boosted model saw, normalised."""
-    saved = _saved_model(spark, data_dir, "boosted", tuned)
-    sel = models.selector_of(saved["model"])
-    return explain.boosted_importances(_boosted_nodes(spark, saved), sel.selected_names())
+    return split_gains_of(spark, _saved_model(spark, data_dir, "boosted", tuned))
 
 
-def _rank_top(df: DataFrame, value: str, k: int = TOP_K) -> DataFrame:
+def rank_top(df: DataFrame, value: str, k: int = TOP_K) -> DataFrame:
     from pyspark.sql import Window
     w = Window.orderBy(F.desc(value), "feature_id")
     return (df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -256,14 +260,14 @@ def top_features(spark: SparkSession, data_dir: str, model: str = "forest",
     written as a table."""
     imp = (forest_importances(spark, data_dir, tuned) if model == "forest"
            else boosted_importances(spark, data_dir, tuned).select("feature_id", "importance"))
-    return persist.write_table(spark, _rank_top(imp, "importance"), "top_features", model)
+    return persist.write_table(spark, rank_top(imp, "importance"), "top_features", model)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline forest pipeline with its gene dictionary and label codes,
     load it in a new session and compare test-split probabilities."""
     s = study(spark, data_dir)
-    model = _fit(s, "forest", BASELINE["forest"], _split_rows(s, "train"))
+    model = fit_pipeline(s, "forest", BASELINE["forest"], _split_rows(s, "train"))
     test = _split_rows(s, "test")
     before = models.score(model, test).select("sample_id", F.col("probability").alias("probability_before"))
     folder = new_run_folder(spark, "models", "forest")
@@ -284,7 +288,7 @@ def refit_saved_params(spark: SparkSession, data_dir: str, tuned: bool = True) -
     s = study(spark, data_dir)
     saved = _saved_model(spark, data_dir, "forest", tuned)
     params = _saved_params(saved)
-    model = _fit(s, "forest", params, _split_rows(s, "train"))
+    model = fit_pipeline(s, "forest", params, _split_rows(s, "train"))
     folder = new_run_folder(spark, "models", "refit")
     persist.save_model(spark, model, folder, s.feature_names, s.codes)
     mark_complete(spark, folder)
@@ -333,7 +337,7 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, tuned: bool = True) -
     keyed = s.model_vectors.join(s.folds.select("sample_id", "fold"), "sample_id")
     parts = []
     for f in range(sampling.N_FOLDS):
-        model = _fit(s, "forest", params, keyed.filter(F.col("fold") != f).drop("fold"))
+        model = fit_pipeline(s, "forest", params, keyed.filter(F.col("fold") != f).drop("fold"))
         parts.append(models.score(model, keyed.filter(F.col("fold") == f))
                      .withColumn("fold", F.lit(f)))
     out = parts[0]
@@ -409,16 +413,19 @@ def predict_probability(spark: SparkSession, data_dir: str, tuned: bool = True)
 
 # Explanations ---------------------------------------------------------------------
 
+def attributions_of(s: StudyData, saved: dict) -> DataFrame:
+    """Shapley values of a saved boosted model for every labelled sample."""
+    model = saved["model"]
+    nodes = _boosted_nodes(s.spark, saved).toPandas()
+    paths = explain.leaf_paths(nodes, list(models.learner_of(model).treeWeights))
+    return explain.tree_shap(model.stages[0].transform(s.model_vectors), paths,
+                             models.selector_of(model).selected_names())
+
+
 def _shap(spark: SparkSession, data_dir: str, tuned: bool = True):
     s = study(spark, data_dir)
     saved = _saved_model(spark, data_dir, "boosted", tuned)
-    model = saved["model"]
-    sel = models.selector_of(model)
-    nodes = _boosted_nodes(spark, saved).toPandas()
-    paths = explain.leaf_paths(nodes, list(models.learner_of(model).treeWeights))
-    selected = model.stages[0].transform(s.model_vectors)
-    shap = explain.tree_shap(selected, paths, sel.selected_names())
-    return s, sel, shap
+    return s, models.selector_of(saved["model"]), attributions_of(s, saved)
 
 
 def tree_shap(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
