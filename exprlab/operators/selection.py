@@ -30,6 +30,54 @@ def _keyed(df: DataFrame, group_cols: tuple[str, ...]) -> tuple[DataFrame, list[
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
+def present_moments(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of cells: how many have a value and how many none, and the
+    values' mean, population variance and range."""
+    return cells.groupBy(*keys).agg(
+        F.count("value").alias("_np"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("_nnull"),
+        F.avg("value").alias("_avg"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        F.var_pop("value").alias("_vp"))
+
+
+def outside_moments(by_fold: DataFrame, fold_ids: list[int]) -> DataFrame:
+    """Moments of the cells outside each fold, from each fold's own moments (fold,
+    feature_id, class, ...). No cell is read or copied again."""
+    others = F.filter(F.array(*[F.lit(f) for f in fold_ids]), lambda f: f != F.col("fold"))
+    # At most one part for each other fold, in order, so that sums repeat exactly.
+    parts = (by_fold.withColumn("_outside", F.explode(others))
+             .groupBy(F.col("_outside").alias("fold"), "feature_id", "class")
+             .agg(F.array_sort(F.collect_list(F.struct("fold", "_np", "_avg", "_vp"))).alias("_parts"),
+                  F.sum("_np").alias("_np"), F.sum("_nnull").alias("_nnull"),
+                  F.min("_min").alias("_min"), F.max("_max").alias("_max")))
+
+    def total(of) -> Column:
+        return F.aggregate("_parts", F.lit(0.0), lambda total, part: total + F.coalesce(of(part), F.lit(0.0)))
+
+    constant = F.col("_min") == F.col("_max")
+    merged = parts.withColumn("_avg", F.when(constant, F.col("_min")).when(
+        F.col("_np") > 0, total(lambda p: p["_np"] * p["_avg"]) / F.col("_np")))
+    spread = total(lambda p: p["_np"] * (p["_vp"] + (p["_avg"] - F.col("_avg")) ** 2)) / F.col("_np")
+    return merged.withColumn("_vp", F.when(constant, F.lit(0.0)).when(F.col("_np") > 0, spread)).drop("_parts")
+
+
+def fold_anova_scores(by_fold: DataFrame, folds: DataFrame) -> DataFrame:
+    """(fold, feature_id, f_score): ANOVA F of each gene on the samples outside each
+    fold. ``by_fold`` are :func:`present_moments` by fold, feature_id and class;
+    ``folds`` lists sample_id, class and fold."""
+    fold_ids = fold_ids_of(folds)
+    others = F.filter(F.array(*[F.lit(f) for f in fold_ids]), lambda f: f != F.col("fold"))
+    sizes = (class_sizes_of(folds, ("fold",)).select(F.explode(others).alias("fold"), "class", "n_class")
+             .groupBy("fold", "class").agg(F.sum("n_class").alias("n_class")))
+    return scores_of_moments(with_zeros(outside_moments(by_fold, fold_ids), sizes, ("fold",)), sizes, ("fold",))
+
+
+def fold_ids_of(folds: DataFrame) -> list[int]:
+    return sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+
+
 def class_moments(cells: DataFrame, class_sizes: DataFrame,
                   group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Per (group, feature, class) with at least one cell: n (samples with a value,
@@ -38,14 +86,11 @@ def class_moments(cells: DataFrame, class_sizes: DataFrame,
     ``class_sizes`` holds (group..., class, n_class): the number of samples of
     each class, with or without a cell for the feature.
     """
-    keys = [*group_cols, "feature_id", "class"]
-    present = cells.groupBy(*keys).agg(
-        F.count("value").alias("_np"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("_nnull"),
-        F.avg("value").alias("_avg"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        F.var_pop("value").alias("_vp"))
+    return with_zeros(present_moments(cells, [*group_cols, "feature_id", "class"]), class_sizes, group_cols)
+
+
+def with_zeros(present: DataFrame, class_sizes: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Moments over all samples of each class, those without a cell as zeros."""
     joined = present.join(class_sizes, [*group_cols, "class"])
     n_fc = F.col("n_class") - F.col("_nnull")
     # An exactly constant class keeps its exact value as mean, so that constant
@@ -74,7 +119,12 @@ def anova_scores(cells: DataFrame, class_sizes: DataFrame,
     (gene, class) moments, both partitioned by gene: the first finds the grand
     mean, the second sums squared deviations from it.
     """
-    moments, keys = _keyed(class_moments(cells, class_sizes, group_cols), group_cols)
+    return scores_of_moments(class_moments(cells, class_sizes, group_cols), class_sizes, group_cols)
+
+
+def scores_of_moments(moments: DataFrame, class_sizes: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`anova_scores` from the :func:`class_moments` of the cells."""
+    moments, keys = _keyed(moments, group_cols)
     sizes, _ = _keyed(class_sizes, group_cols)
     totals = sizes.groupBy(*keys).agg(F.sum("n_class").alias("_n_all"),
                                       F.count(F.lit(1)).alias("_k_all"))
@@ -199,13 +249,7 @@ def differential_genes(cells: DataFrame, class_sizes: DataFrame, features: DataF
 def feature_moments(cells: DataFrame, n_samples: int) -> DataFrame:
     """(feature_id, n, mean, m2) over ``n_samples`` samples, absent cells as 0,
     null values left out of that gene only."""
-    agg = cells.groupBy("feature_id").agg(
-        F.count("value").alias("_np"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("_nnull"),
-        F.avg("value").alias("_avg"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        F.var_pop("value").alias("_vp"))
+    agg = present_moments(cells, ["feature_id"])
     n = F.lit(int(n_samples)) - F.col("_nnull")
     zeros = n - F.col("_np")
     mean_present = F.when(F.col("_min") == F.col("_max"), F.col("_min")).otherwise(F.col("_avg"))

@@ -5,9 +5,9 @@ every gene by ANOVA on the fold's training rows and applies the percentile rule
 at every percentile of the grid; the selected, filled and weighted training and
 validation rows are cached once per (fold, percentile). Candidate fits then run
 concurrently from a thread pool, each an ordinary distributed MLlib fit, the
-way ``CrossValidator(parallelism=...)`` runs them. Candidates that differ only in
-the number of trees share one fit of the largest size per fold, and each smaller
-size is scored on the leading trees of that fit (see :func:`ensemble_head`).
+way ``CrossValidator(parallelism=...)`` runs them. Boosted candidates that differ
+only in the number of rounds share one fit of the longest per fold, whose leading
+rounds are the shorter models (see :func:`leading_rounds`); every forest is fitted.
 Only fold scores, selections and models come back to the driver.
 
 Parameter grids use the study's parameter names (``select__percentile``,
@@ -21,6 +21,7 @@ import itertools
 import statistics
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
@@ -126,24 +127,19 @@ class SearchResult:
 def _fold_selectors(vectors: DataFrame, folds: DataFrame, percentiles: list[int],
                     feature_names: list[str]) -> dict[tuple[int, int], models.AnovaSelectorModel]:
     """Selector models for every (fold, percentile), fitted on each fold's
-    training rows only, from one job over all folds."""
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    outside = folds.select("sample_id", "class", F.explode(F.filter(
-        F.array(*[F.lit(f) for f in fold_ids]), lambda f: f != F.col("fold"))).alias("tf"))
-    cells = (vectors.select("sample_id", F.posexplode("features").alias("feature_id", "value"))
-             .join(outside, "sample_id")
-             .select(F.col("tf").alias("fold"), "class", "feature_id",
-                     F.when(F.isnan("value"), F.lit(None).cast("double")).otherwise(F.col("value"))
-                     .alias("value")))
-    cells = cells.checkpoint(eager=True)
-    sizes = sel.class_sizes_of(outside.withColumnRenamed("tf", "fold"), ("fold",))
-    means = {}
-    for r in cells.groupBy("fold", "feature_id").agg(F.avg("value").alias("m")).collect():
-        means[(r["fold"], r["feature_id"])] = r["m"]
+    training rows only, from one pass over the cells of all folds."""
+    fold_ids = sel.fold_ids_of(folds)
+    cells = (vectors.select("sample_id", F.posexplode("features").alias("feature_id", "_value"))
+             .join(folds.select("sample_id", "class", "fold"), "sample_id")
+             .withColumn("value", F.when(~F.isnan("_value"), F.col("_value"))))
+    by_fold = sel.present_moments(cells, ["fold", "feature_id", "class"]).checkpoint()
+    rows = (sel.outside_moments(by_fold, fold_ids).groupBy("fold", "feature_id")
+            .agg((F.sum(F.col("_np") * F.col("_avg")) / F.sum("_np")).alias("m")).collect())
+    means = {(r["fold"], r["feature_id"]): r["m"] for r in rows}
     real = [p for p in percentiles if p < models.ALL_GENES]
     kept: dict[tuple[int, int], list[tuple[int, float]]] = {}
     if real:
-        scores = sel.anova_scores(cells, sizes, ("fold",))
+        scores = sel.fold_anova_scores(by_fold, folds)
         for r in sel.percentile_selection(scores, real, ("fold",)).collect():
             kept.setdefault((r["fold"], r["percentile"]), []).append((r["feature_id"], r["f_score"]))
     n_features = len(feature_names)
@@ -201,14 +197,11 @@ def _learner(kind: str, mllib: dict):
     return models.forest(mllib) if kind == "forest" else models.boosted(mllib)
 
 
-def ensemble_head(kind: str, model, size: int):
-    """The ensemble of the first ``size`` trees of a fitted forest or boosted model.
+def leading_rounds(model, size: int):
+    """The boosted model of the first ``size`` trees of a longer fit.
 
-    Boosted rounds are seeded by their index, so the first ``size`` rounds of a
-    longer fit are exactly the model that a ``size``-round fit gives. Forest trees
-    are grown independently of each other, so the first ``size`` trees of a forest
-    are a random forest of ``size`` trees with the same parameters (the way a
-    warm-started forest grows)."""
+    Rounds are seeded by their index, so this is exactly the model that a fit of
+    ``size`` rounds gives."""
     whole = model._java_obj
     if size == len(whole.trees()):
         return model
@@ -221,32 +214,23 @@ def ensemble_head(kind: str, model, size: int):
         return out
 
     ml = jvm.org.apache.spark.ml
-    if kind == "forest":
-        trees = head(whole.trees(), ml.classification.DecisionTreeClassificationModel)
-        part = models.ForestModel(ml.classification.RandomForestClassificationModel(
-            whole.uid(), trees, whole.numFeatures(), whole.numClasses()))
-        part._set(numTrees=size)
-    else:
-        trees = head(whole.trees(), ml.regression.DecisionTreeRegressionModel)
-        weights = head(whole.treeWeights(), jvm.double)
-        part = models.BoostedModel(ml.classification.GBTClassificationModel(
-            whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()))
-        part._set(maxIter=size)
+    part = models.BoostedModel(ml.classification.GBTClassificationModel(
+        whole.uid(), head(whole.trees(), ml.regression.DecisionTreeRegressionModel),
+        head(whole.treeWeights(), jvm.double), whole.numFeatures(), whole.numClasses()))
+    part._set(maxIter=size)
     part.setFeaturesCol(model.getFeaturesCol())
     part._transfer_params_to_java()
     return part
 
 
 def _fit_and_score(kind: str, mllib: dict, sizes: list[int], data: FoldData) -> dict[int, float]:
-    """Balanced accuracy on the fold for each ensemble size, from one fit of the
-    largest size."""
+    """Balanced accuracy on the fold for each number of trees, from one fit of the
+    largest and one scoring job."""
     model = _learner(kind, {**mllib, SIZE_PARAM[kind]: max(sizes)}).fit(data.train)
-    out = {}
-    for size in sizes:
-        pred = ensemble_head(kind, model, size).transform(data.valid).select(
-            "class", F.col("prediction").cast("int").alias("prediction"))
-        out[size] = float(metrics.balanced_accuracy(pred, by=()).first()["balanced_accuracy"])
-    return out
+    parts = [(model if size == max(sizes) else leading_rounds(model, size)).transform(data.valid).select(
+        F.lit(size).alias("size"), "class", F.col("prediction").cast("int").alias("prediction")) for size in sizes]
+    scores = metrics.balanced_accuracy(reduce(DataFrame.unionByName, parts), by=("size",)).collect()
+    return {r["size"]: float(r["balanced_accuracy"]) for r in scores}
 
 
 def release(prepared: dict[tuple[int, int], FoldData]) -> None:
@@ -273,15 +257,16 @@ def evaluate_grid(kind: str, cands: list[dict], vectors: DataFrame, folds: DataF
     percentiles = sorted({learner_params(kind, c)[0] for c in cands})
     prepared = prepare_folds(vectors, folds, percentiles, feature_names, weighting, fixed_weight)
     fold_ids = sorted({f for f, _ in prepared})
-    # Candidates that differ only in ensemble size share one fit per fold.
+    # Boosted candidates that differ only in their rounds share one fit per fold.
     size_param = SIZE_PARAM[kind]
     default_size = (models.FOREST_DEFAULTS if kind == "forest" else models.BOOSTED_DEFAULTS)[size_param]
     groups: dict[tuple, list[tuple[int, int]]] = {}
     for ci, cand in enumerate(cands):
         p, mllib = learner_params(kind, cand)
         size = int(mllib.pop(size_param, default_size))
-        groups.setdefault((p, tuple(sorted(mllib.items()))), []).append((ci, size))
-    tasks = [(p, dict(rest), members, f) for (p, rest), members in groups.items() for f in fold_ids]
+        alone = size if kind == "forest" else None
+        groups.setdefault((p, tuple(sorted(mllib.items())), alone), []).append((ci, size))
+    tasks = [(p, dict(rest), members, f) for (p, rest, _), members in groups.items() for f in fold_ids]
 
     def run(task):
         p, rest, members, f = task

@@ -38,28 +38,13 @@ def percentile_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return sel.percentile_selection(_scores(study(spark, data_dir)), sel.STUDY_PERCENTILES)
 
 
-def fold_cells(s: StudyData, folds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training cells and class sizes of every fold, keyed by ``fold``: the cells
-    of the samples outside fold f, labelled with f. Each cell appears in k - 1
-    folds, the price of scoring every fold in one job."""
-    fold_ids = [r["fold"] for r in folds.select("fold").distinct().collect()]
-    outside = folds.select(
-        "sample_id", "class",
-        F.explode(F.filter(F.array(*[F.lit(f) for f in sorted(fold_ids)]),
-                           lambda f: f != F.col("fold"))).alias("train_fold"))
-    cells = (s.dataset.select("sample_id", "feature_id", "value")
-             .join(outside, "sample_id")
-             .select(F.col("train_fold").alias("fold"), "feature_id", "value", "class"))
-    sizes = sel.class_sizes_of(outside.withColumnRenamed("train_fold", "fold"), ("fold",))
-    return cells, sizes
-
-
 def fold_anova_selection(spark: SparkSession, data_dir: str,
                          percentile: int = sel.DEFAULT_PERCENTILE) -> DataFrame:
     """Per fold, genes selected by ANOVA on that fold's training rows only."""
     s = study(spark, data_dir)
-    cells, sizes = fold_cells(s, s.folds)
-    scores = sel.anova_scores(cells, sizes, ("fold",))
+    cells = (s.dataset.select("sample_id", "feature_id", "value")
+             .join(s.folds.select("sample_id", "class", "fold"), "sample_id"))
+    scores = sel.fold_anova_scores(sel.present_moments(cells, ["fold", "feature_id", "class"]), s.folds)
     kept = sel.percentile_selection(scores, [percentile], ("fold",))
     return kept.select("fold", "feature_id", "f_score")
 

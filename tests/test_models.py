@@ -123,18 +123,24 @@ def test_boosted_head_equals_shorter_fit(vectors):
     params = {"maxDepth": 2, "stepSize": 0.3, "subsamplingRate": 0.7, "featureSubsetStrategy": "0.5"}
     short = models.boosted({**params, "maxIter": 3}).fit(rows)
     long = models.boosted({**params, "maxIter": 7}).fit(rows)
-    head = tuning.ensemble_head("boosted", long, 3)
+    head = tuning.leading_rounds(long, 3)
     assert head.getNumTrees == 3
     assert _probabilities(head, rows) == _probabilities(short, rows)
 
 
-def test_forest_head_keeps_leading_trees(vectors):
-    rows = _fold_rows(vectors)
-    whole = models.forest({"numTrees": 12, "maxDepth": 3}).fit(rows)
-    head = tuning.ensemble_head("forest", whole, 4)
-    assert head.getNumTrees == 4 and head._java_obj.trees()[0].toDebugString() == \
-        whole._java_obj.trees()[0].toDebugString()
-    probs = _probabilities(head, rows)
-    # Each of 4 trees votes with a class share; the mean stays a probability.
-    assert all(0.0 <= p <= 1.0 for p in probs)
-    assert tuning.ensemble_head("forest", whole, 12) is whole
+def test_each_forest_size_is_fitted(vectors):
+    folds = sampling.stratified_folds(vectors.select("sample_id", "class"))
+    cands = [{"select__percentile": 50, "rf__max_depth": 3, "rf__n_estimators": n} for n in (2, 9)]
+    together = tuning.evaluate_grid("forest", cands, vectors, folds, NAMES)
+    for i, cand in enumerate(cands):
+        alone = tuning.cross_validate("forest", cand, vectors, folds, NAMES)
+        assert [(f, s) for c, f, s in together if c == i] == [(f, s) for f, _, s in alone]
+
+
+def test_boosted_sizes_share_a_fit(vectors):
+    folds = sampling.stratified_folds(vectors.select("sample_id", "class"), k=2)
+    cands = [{"select__percentile": 50, "xgb__max_depth": 2, "xgb__n_estimators": n} for n in (1, 4)]
+    together = tuning.evaluate_grid("boosted", cands, vectors, folds, NAMES)
+    for i, cand in enumerate(cands):
+        alone = tuning.cross_validate("boosted", cand, vectors, folds, NAMES)
+        assert [(f, s) for c, f, s in together if c == i] == [(f, s) for f, _, s in alone]

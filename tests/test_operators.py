@@ -209,3 +209,21 @@ def test_tree_shap_fixture():
     expected = [[-0.8, -0.4, 0], [-0.5, 0.8, 0], [0.95, -0.15, 0], [1.5, 0.3, 0]]
     assert phi.tolist() == [pytest.approx(e) for e in expected]
     assert np.abs(phi).mean(axis=0).tolist() == pytest.approx([0.9375, 0.4125, 0.0])
+
+
+def test_fold_scores_equal_scores_of_the_other_folds(spark):
+    folds = spark.createDataFrame([(f"S{i}", i % 2, i % 3) for i in range(18)], "sample_id string, class int, fold int")
+    values = {"varied": lambda i: float(i * i % 7), "constant": lambda i: 0.1, "separating": lambda i: 0.1 + i % 2,
+              "missing": lambda i: None if i % 5 == 0 else float(i), "sparse": lambda i: 2.0 if i == 4 else 0.0}
+    cells = spark.createDataFrame([(f"S{i}", gene, of(i)) for gene, of in values.items() for i in range(18)
+                                   if of(i) != 0.0], "sample_id string, feature_id string, value double")
+    keyed = cells.join(folds, "sample_id").cache()
+    found = {(r["fold"], r["feature_id"]): r["f_score"] for r in sel.fold_anova_scores(
+        sel.present_moments(keyed, ["fold", "feature_id", "class"]), folds).collect()}
+    expected = {}
+    for fold in range(3):
+        outside = sel.class_sizes_of(folds.where(f"fold != {fold}"))
+        for r in sel.anova_scores(keyed.where(f"fold != {fold}"), outside).collect():
+            expected[fold, r["feature_id"]] = r["f_score"]
+    assert found == pytest.approx(expected, nan_ok=True)
+    assert found[0, "separating"] == float("inf") and found[0, "constant"] != found[0, "constant"]
