@@ -33,7 +33,7 @@ CACHED_CHUNKS = 50_000
 # holds a mark after another character, so none crosses from chunk to chunk.
 CHUNK = re.compile("▁*[^▁]+|▁+")
 
-SEGMENTATIONS = ("sample int, ids array<int>, log_probability double, inclusion double")
+SEGMENTATIONS = ("sample int, ids array<int>, log_probability double, inclusion double, restored boolean")
 
 
 class PieceLattice:
@@ -177,7 +177,8 @@ def sample_segmentations(rows: DataFrame, keys: list[str], model_file: str, k: i
     Noise depends on ``seed`` and the row's keys alone, so a task that runs again
     draws the same samples, and repeated rows get equal ones. A text with fewer
     segmentations gives them all, each certain to be included; a null or empty
-    text has one, without ids.
+    text has one, without ids. Each is decoded again: ``restored`` tells whether
+    its ids give back the text unchanged.
     """
     schema = ", ".join([*(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys), SEGMENTATIONS])
 
@@ -193,6 +194,8 @@ def sample_segmentations(rows: DataFrame, keys: list[str], model_file: str, k: i
                 out["sample"] = [j for samples in found for j in range(1, len(samples) + 1)]
                 for c, name in enumerate(("ids", "log_probability", "inclusion")):
                     out[name] = [s[c] for samples in found for s in samples]
+                out["restored"] = [lattice.model.decode(s[0]) == (text or "")
+                                   for text, samples in zip(part["_text"], found) for s in samples]
                 yield out
 
     row = F.to_json(F.struct(*[F.col(k).cast("string") for k in keys]))
@@ -209,8 +212,7 @@ def decode_segmentations(samples: DataFrame, model_file: str) -> DataFrame:
     return samples.withColumn("decoded", decode("ids"))
 
 
-def sampled_conversation_turns(spark, data_dir: str) -> DataFrame:
-    """Three distinct segmentations of every conversation turn."""
+def sampled_documents(spark, data_dir: str) -> DataFrame:
+    """Three distinct segmentations of the whole text of every document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
-    return sample_segmentations(turns, ["conv_id", "turn"], path)
+    return sample_segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), ["doc_id"], path)

@@ -4,7 +4,7 @@ from math import exp
 
 import pytest
 
-from exprlab.llm.segmentation import PieceLattice, decode_segmentations, sample_segmentations
+from exprlab.llm.segmentation import PieceLattice, decode_segmentations, sample_segmentations, sampled_documents
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -60,3 +60,17 @@ def test_texts_decode_unchanged_and_draws_repeat(spark):
         assert r.decoded == (texts[r.id] or "")
         found[r.id, r["sample"]].add(tuple(r.ids))
     assert all(len(x) == 1 for x in found.values()) and len(found) > 10
+
+
+def test_whole_documents_are_segmented_and_restored(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data}/documents.parquet").collect()}
+    samples = decode_segmentations(sampled_documents(spark, data), MODEL).collect()
+    assert {r.doc_id for r in samples} == set(texts)
+    assert all(r.restored and r.decoded == texts[r.doc_id] for r in samples)
+
+
+def test_a_text_that_does_not_come_back_is_marked(spark):
+    # The word-start mark itself decodes to a space.
+    rows = spark.createDataFrame([(1, "a b"), (2, "a▁b")], "id long, text string")
+    assert {(r.id, r.restored) for r in sample_segmentations(rows, ["id"], MODEL).collect()} == {(1, True), (2, False)}
