@@ -27,9 +27,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group (five-word shingles, 80 % similarity)."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group (five-word shingles, 80 % similarity): that of the smallest doc_id.
+
+    Rows may share a doc_id or have none, so they are numbered; they are written
+    first, as a row must keep its number each time it is read.
+    """
+    path = new_run_folder(spark, "corpus", "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    copies = members.select("row").join(kept, "row", "left_anti")
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def unrepeated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
