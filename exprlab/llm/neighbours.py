@@ -9,6 +9,9 @@ its next-nearest axes there, and the true cosines of all rows found decide.
 Rows of one bucket are dealt over several blocks, so a bucket that holds a third
 of the table (repeated vectors) is searched by many tasks. Only the best few of
 each block leave it.
+
+A query that shares axes with too few rows, such as an outlier or any query of a
+small table, is then compared with all rows.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from exprlab.session import new_run_folder
+
 NEIGHBOURS = 5
 TABLES = 6
 PROBES = 12
@@ -82,6 +87,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS,
                        probes: int = PROBES) -> DataFrame:
     """The ``k`` rows found of largest cosine for each query: query_id, rank, vec_id, score.
 
+    Every query gets ``k`` rows, or all there are if the table has fewer for it.
     Both inputs have vec_id and embedding. A row is no neighbour of a query with
     its own id. Ties go to the smaller id; repeated rows count once. Vectors that
     are null, zero or not finite take no part, and vectors of different lengths
@@ -120,13 +126,30 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS,
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return pd.concat(found, ignore_index=True)
 
-    keys = ["table", "axis", "block"]
-    found = sent.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(
-        best, "query_id long, vec_id long, score double")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def searched(sent: DataFrame, spread: DataFrame, keys: list[str]) -> DataFrame:
+        found = sent.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(
+            best, "query_id long, vec_id long, score double")
+        ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    spark = queries.sparkSession
+    path = new_run_folder(spark, "neighbours", "hashed")
+    searched(sent, spread, ["table", "axis", "block"]).write.parquet(path)
+    near = spark.read.parquet(path)
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(full, "id", "left_anti")
+    n_short = short.count()
+    if not n_short:
+        return near
+    # Every part of the short queries meets every block of rows.
+    parts = 1 + n_short // BLOCK_ROWS
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    exact = searched(short.withColumn("part", dealt(parts)).withColumn("block", every(blocks)),
+                     index.withColumn("block", dealt(blocks)).withColumn("part", every(parts)), ["part", "block"])
+    return near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(exact)
 
 
 def embedding_neighbours(spark, data_dir: str) -> DataFrame:

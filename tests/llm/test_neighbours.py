@@ -33,6 +33,25 @@ def test_ties_and_unusable_vectors(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_every_query_gets_its_rows(spark):
+    chance = np.random.default_rng(5)
+    # A tight cluster with outliers beside it, and a few vectors of another length.
+    cluster = chance.normal(size=64) + 0.01 * chance.normal(size=(300, 64))
+    vectors = [*cluster, *chance.normal(size=(20, 64)), *chance.normal(size=(4, 32))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table.where("vec_id >= 300"), table).toPandas()
+    for query in range(300, 324):
+        own = found[found.query_id == query].sort_values("rank")
+        assert own["rank"].tolist() == list(range(1, 6 if query < 320 else 4))
+    small = table.where("vec_id between 300 and 305")
+    found = nearest_neighbours(small, small).toPandas()
+    unit = np.array(vectors[300:306]) / np.linalg.norm(vectors[300:306], axis=1, keepdims=True)
+    for query, own in found.sort_values("rank").groupby("query_id"):
+        cosines = unit @ unit[query - 300]
+        assert own.vec_id.tolist() == [300 + i for i in np.argsort(-cosines) if 300 + i != query]
+    assert found.query_id.nunique() == 6
+
+
 def test_rotation_keeps_lengths():
     rows = np.random.default_rng(0).random((5, 16))
     turned = hadamard(rows)
