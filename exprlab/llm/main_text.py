@@ -37,18 +37,20 @@ WORD = re.compile(r"[a-z]+")
 
 # Elements whose content is never page text.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "title",
-          "textarea", "select", "button", "form"}
+          "textarea", "select", "button"}
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {"html", "body", "address", "article", "aside", "blockquote", "dd", "details", "div", "dl", "dt", "fieldset",
-          "figcaption", "figure", "footer", "h1", "h2", "h3", "h4", "h5", "h6", "header", "li", "main", "menu", "nav",
+          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "li", "main", "menu", "nav",
           "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | HIDDEN
+# The only elements that a head holds; any other one, or text, ends it.
+HEAD_PARTS = {"title", "style", "script", "noscript", "template", "base", "link", "meta"}
 # An opening tag closes the open element of these kinds (implied end tags).
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}}
 KINDS = [{"p", "pre", "blockquote"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "ul", "ol", "dl", "dd", "dt"},
          {"article", "main"}, {"nav", "menu"}, {"header"}, {"footer", "address"}, {"aside"},
-         {"div", "section", "body", "html"}, {"table", "tbody", "thead", "tr", "td", "th"}]
+         {"div", "section", "body", "html"}, {"table", "tbody", "thead", "tr", "td", "th"}, {"form"}]
 CONTENT_WORDS = {"article", "content", "post", "entry", "story", "main", "text", "body", "blog", "news"}
 FURNITURE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                    "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "menu", "nav",
@@ -70,21 +72,24 @@ class Node:
 
 
 def read_tree(page: str) -> Node:
-    """The block elements of a page; inline markup dissolves into text."""
+    """The block elements of a page; inline markup dissolves into text.
+
+    Text that stands directly in the body forms paragraphs of its own.
+    """
     root = Node("html")
     at, node, link, pos, end = root, None, False, 0, len(page)
     while pos < end:
         found = TOKEN.search(page, pos)
         stop = found.start() if found else end
         if stop > pos:
-            _add_text(at, page[pos:stop], link)
+            at = _add_text(at, page[pos:stop], link)
         if not found:
             break
         pos = found.end()
         tag = found[2]
         if tag is None:
             if found[0] == "<":
-                _add_text(at, "<", link)
+                at = _add_text(at, "<", link)
             continue
         tag = tag.lower()
         if found[1]:
@@ -97,10 +102,17 @@ def read_tree(page: str) -> Node:
                 if node is not root:
                     at, link = node.parent, False
             continue
+        if tag == "body":
+            node = at
+            while node is not root and node.tag != "head":
+                node = node.parent
+            at = node.parent or at
+        elif at.tag == "head" and tag not in HEAD_PARTS:
+            at = at.parent
         if tag == "a":
             link = True
         if tag == "br":
-            _add_text(at, " ", link)
+            at = _add_text(at, " ", link)
         if tag in VOID or tag not in BLOCKS or tag in ("html", "body"):
             continue
         if tag in RAW:
@@ -120,12 +132,18 @@ def read_tree(page: str) -> Node:
     return root
 
 
-def _add_text(node: Node, text: str, link: bool) -> None:
+def _add_text(node: Node, text: str, link: bool) -> Node:
+    """Add text to a node, or to a new paragraph if it stands in no block; returns the node that has it."""
+    if (node.parent is None or node.tag == "head") and text.strip():
+        up = node.parent or node
+        node = Node("p", parent=up)
+        up.children.append(node)
     node.children.append(text)
     size = len(text)
     if size:
         node.text += size
         node.links += size * link
+    return node
 
 
 def _listed(root: Node) -> list[Node]:
@@ -206,7 +224,7 @@ def kept_text(root: Node, kept: set[int]) -> str:
             waiting.append(None)
             own = id(part) in kept
             waiting.extend(c for c in reversed(part.children)
-                           if (isinstance(c, Node) and id(c) in kept) or (own and part is not root and isinstance(c, str)))
+                           if (isinstance(c, Node) and id(c) in kept) or (own and isinstance(c, str)))
     close()
     return "\n\n".join(blocks)
 
@@ -269,9 +287,12 @@ def training_page(chance: random.Random) -> str:
         inner.append(comments())
     body = "".join(inner)
     tag = chance.choice(["article", "article", "article", "main", "div", "section"])
-    body = element(tag, 1, body, chance.choice(["post", "content", "entry", "article", "story"])
-                   if (tag in ("div", "section") and chance.random() < 0.7) or chance.random() < 0.3 else "")
-    if chance.random() < 0.4:
+    # Some pages have their text directly in the body.
+    bare = chance.random() < 0.15
+    if not bare:
+        body = element(tag, 1, body, chance.choice(["post", "content", "entry", "article", "story"])
+                       if (tag in ("div", "section") and chance.random() < 0.7) or chance.random() < 0.3 else "")
+    if not bare and chance.random() < 0.4:
         body = element(chance.choice(["main", "div"]), 1, body, chance.choice(["content", "main", "page", "wrapper"]))
     top = [furniture(["nav", "nav", "header"], ["menu", "nav", "navbar", "header", "breadcrumbs"])
            for _ in range(chance.randint(0, 2))]
@@ -281,7 +302,14 @@ def training_page(chance: random.Random) -> str:
            for _ in range(chance.randint(0, 2))]
     low += [comments()] * (chance.random() < 0.35)
     low += [furniture(["footer"], ["footer", "copyright", "legal"])] * (chance.random() < 0.8)
-    return "<body>" + "".join(top) + body + "".join(low)
+    # Short forms and stray words are furniture; a form around the page is not.
+    for part in (top, low):
+        if chance.random() < 0.3:
+            part.append(element("form", 0, words(1, 12), chance.choice(["", "search", "login", "newsletter"])))
+        if chance.random() < 0.2:
+            part.append(element("p", 0, chance.choice([words(1, 3), f'<a href="#">{words(1, 4)}</a>', "|"])))
+    page = "".join(top) + body + "".join(low)
+    return "<body>" + (element("form", 1, page) if chance.random() < 0.15 else page)
 
 
 def training_nodes(pages: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

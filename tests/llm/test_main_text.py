@@ -23,6 +23,27 @@ def test_article_without_its_surroundings():
         "Last one, with a link in the middle of it."]), "", "", ""]
 
 
+# Made-up sentences of an article.
+LONG = ["The river rose again last night, and the lower town woke to water in its streets, as it had twice before this year.",
+        "By noon the council had opened the school to everyone who had to leave home, and neighbours brought food and blankets."]
+ARTICLE = f"<article><h1>High water</h1><p>{LONG[0]}</p><p>{LONG[1]}</p></article>"
+MENU = "<nav><ul><li><a href=1>Home</a><li><a href=2>News</a></ul></nav>"
+
+
+@pytest.mark.parametrize("page, text", [
+    # Text directly in the body.
+    (f"<html><head><title>No</title></head><body>{MENU}{LONG[0]}<p>{LONG[1]}</p></body></html>", LONG),
+    (f"<body>{LONG[0]} <b>{LONG[1]}</b></body>", [" ".join(LONG)]),
+    # A head that is never closed.
+    (f"<html><head><title>No</title><meta charset=utf-8><body>{MENU}{ARTICLE}</body></html>", ["High water", *LONG]),
+    (f"<head><title>No</title>{MENU}{ARTICLE}", ["High water", *LONG]),
+    # A form around the whole page; its controls are no text.
+    (f"<body><form id=f1>{MENU}<select><option>One</select>{ARTICLE}<button>Send</button></form></body>", ["High water", *LONG]),
+])
+def test_text_is_found_wherever_it_stands(page, text):
+    assert main_texts([page], fit_page_model()) == ["\n\n".join(text)]
+
+
 def test_held_out_pages():
     rows, keep = training_nodes(200, seed=1234)
     assert ((fit_page_model().log_odds(rows) > 0) == keep).mean() > 0.98
