@@ -166,7 +166,8 @@ def near_pairs(queries: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.n
 def _trees(words: DataFrame) -> dict[int, Node]:
     """The upper part of each length's tree, from a sample whose size is bounded."""
     total = words.count()
-    sample = [r["word"] for r in words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE).collect()]
+    share = int(min(1.0, SAMPLE / max(total, 1)) * 2**32)
+    sample = [r["word"] for r in words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(2**32)) < share).collect()]
     by_length: dict[int, list[str]] = {}
     for word in sample:
         by_length.setdefault(len(word), []).append(word)
