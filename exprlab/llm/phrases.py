@@ -37,7 +37,10 @@ TRIE_ENTRIES = 1_200_000
 CONTAINER_ENTRIES = 50_000
 # Task-own word ids take 21 bits, so that three of them fit into one integer.
 ID_BITS = 21
+HELD_WORDS = 400_000
 FILTER_BITS = 24
+# The most frequent words have the same number in all tasks: this many at most.
+SHARED_WORDS = 1 << 17
 CHUNK_BYTES = 1 << 22
 PARTITION_BYTES = 8_000_000
 
@@ -77,21 +80,35 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], list[str]]]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Words of ``docs`` (lang, text) with counts per task: id, check, lang, word, n."""
+    def counted(names: dict[int, tuple], ids: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, at = np.unique(np.concatenate(ids), return_inverse=True)
+        check, lang, word = zip(*map(names.__getitem__, distinct.tolist()))
+        return pa.record_batch({
+            "id": pa.array(distinct.view(np.int64)), "check": pa.array(np.array(check, np.uint64).view(np.int64)),
+            "lang": pa.array(lang, pa.string()), "word": pa.array(word, pa.string()),
+            "n": pa.array(np.bincount(at, np.concatenate(counts)).astype(np.int64))})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, ids, counts = {}, [], []
         for batch in batches:
             for texts, langs in _texts(batch):
                 found = Pieces(texts, langs)
-                ids, first, counts = np.unique(found.ids, return_index=True, return_counts=True)
-                yield pa.record_batch({
-                    "id": pa.array(ids.view(np.int64)), "check": pa.array(found.checks[first].view(np.int64)),
-                    "lang": pa.array([langs[i] for i in found.text[first]], pa.string()),
-                    "word": pa.array([found.word(i) for i in first], pa.string()),
-                    "n": pa.array(counts, pa.int64())})
+                distinct, first, n = np.unique(found.ids, return_index=True, return_counts=True)
+                ids.append(distinct)
+                counts.append(n)
+                for word, i in zip(distinct.tolist(), first.tolist()):
+                    if word not in names:
+                        names[word] = int(found.checks[i]), langs[found.text[i]], found.word(i)
+                if len(names) > HELD_WORDS:
+                    yield counted(names, ids, counts)
+                    names, ids, counts = {}, [], []
+        if names:
+            yield counted(names, ids, counts)
 
     return docs.mapInArrow(count, "id long, check long, lang string, word string, n long")
 
 
-def common_words(spark: SparkSession, totals: DataFrame) -> np.ndarray:
+def common_words(totals: DataFrame) -> np.ndarray:
     """A bitmap over the leading bits of word ids, of 2^FILTER_BITS bits: set where a word of ``totals`` falls."""
     place = F.shiftrightunsigned("id", 64 - FILTER_BITS)
     rows = totals.groupBy(F.shiftright(place, 6).alias("at")).agg(
@@ -102,6 +119,18 @@ def common_words(spark: SparkSession, totals: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def shared_words(totals: DataFrame) -> np.ndarray:
+    """Ids of the most frequent words, ``SHARED_WORDS`` at most: all above a count that leaves no more."""
+    size = F.floor(F.log2("n") * 16)
+    share, left = 1 << 30, SHARED_WORDS
+    for row in sorted(totals.groupBy(size.alias("size")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        share = row["size"]
+    return np.sort(totals.where(size >= share).select("id").toPandas()["id"].to_numpy(np.int64).view(np.uint64))
+
+
 class PhraseTrie:
     """Counts of windows of two to four words: a trie of word ids with hash containers below.
 
@@ -166,9 +195,9 @@ class PhraseTrie:
 RUNS = "part int, words binary, entries binary"
 
 
-def _packed(columns: list[np.ndarray]) -> bytes:
+def _packed(columns: np.ndarray) -> bytes:
     """Columns below 2^32, the lowest bytes of all numbers first, so that zeros stand together."""
-    return np.stack([c.astype("<u4") for c in columns]).view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes()
+    return columns.astype("<u4", order="C").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes()
 
 
 def _unpacked(entries: bytes) -> np.ndarray:
@@ -176,47 +205,54 @@ def _unpacked(entries: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
 
 
-def _runs(trie: PhraseTrie, known: np.ndarray, keep: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Subtrees taken from a trie as sorted runs, one for each range of prefixes."""
+def _runs(trie: PhraseTrie, known: np.ndarray, shared: int, keep: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Subtrees taken from a trie as sorted runs, one for each range of prefixes.
+
+    ``known`` has the words' ids by their number in this task, 0 first. Numbers up
+    to ``shared`` mean the same in all tasks; a run brings the ids of its others.
+    """
     first, tails, counts = trie.take(keep)
     if not len(first):
         return
-    # From here on, ids are ranks among the words' own numbers, so all runs sort alike.
-    order = np.argsort(known[1:])
-    rank = np.zeros(len(known), np.int64)
-    rank[order + 1] = np.arange(1, len(known))
-    words = np.concatenate([[np.uint64(0)], known[1:][order]])
     mask = (1 << ID_BITS) - 1
-    ids = [rank[first], *(rank[tails >> shift & mask] for shift in (2 * ID_BITS, ID_BITS, 0))]
-    order = np.lexsort((ids[3], ids[2], ids[1], ids[0]))
-    ids, counts = [i[order] for i in ids], counts[order]
-    pairs = np.flatnonzero(np.diff(ids[0], prepend=-1) | np.diff(ids[1], prepend=-1))
-    zeros = np.zeros(len(pairs), np.int64)
-    longer = np.flatnonzero(ids[2])
-    columns = [np.concatenate(c) for c in zip(
-        [ids[0][pairs], ids[1][pairs], zeros, zeros, np.add.reduceat(counts, pairs)],
-        [i[longer] for i in (*ids, counts)])]
-    prefix = mixed(words[columns[0]] + np.uint64(3) * mixed(words[columns[1]] + np.uint64(5) * words[columns[2]]))
-    part = ((prefix >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    columns, part = [c[order] for c in columns], part[order]
+    # The task's own words are numbered in the order of their ids, so all runs sort alike.
+    order = np.argsort(known[shared + 1:])
+    number = np.arange(len(known))
+    number[shared + 1 + order] = np.arange(shared + 1, len(known))
+    words = np.concatenate([known[:shared + 1], known[shared + 1:][order]])
+    start = number[first] << ID_BITS | number[tails >> 2 * ID_BITS]
+    end = number[tails >> ID_BITS & mask] << ID_BITS | number[tails & mask]
+    order = np.lexsort((end, start))
+    start, end, counts = start[order], end[order], counts[order]
+    # Totals of pairs first, then the windows of three and four words.
+    pairs, longer = np.flatnonzero(np.diff(start, prepend=-1)), np.flatnonzero(end)
+    start = np.concatenate([start[pairs], start[longer]])
+    end = np.concatenate([np.zeros(len(pairs), np.int64), end[longer]])
+    counts = np.concatenate([np.add.reduceat(counts, pairs), counts[longer]])
+    columns = [start >> ID_BITS, start & mask, end >> ID_BITS, end & mask, counts]
+    prefix = words[columns[0]] + np.uint64(3) * words[columns[1]] + np.uint64(5) * words[columns[2]]
+    part = ((mixed(prefix) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
+    part, columns = part[order], np.stack(columns)[:, order]
     edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:]):
-        used, own = np.unique(np.stack([c[a:b] for c in columns[:LONGEST]]), return_inverse=True)
-        if used[0]:
-            used, own = np.concatenate([[0], used]), own + 1
+        entries = columns[:, a:b]
+        own = np.nonzero(entries[:LONGEST] > shared)
+        used, at = np.unique(entries[own], return_inverse=True)
+        entries[own] = shared + 1 + at
         yield pa.record_batch({"part": pa.array([part[a]], pa.int32()), "words": pa.array([words[used].tobytes()]),
-                               "entries": pa.array([_packed([*own.reshape(LONGEST, -1), columns[-1][a:b]])])})
+                               "entries": pa.array([_packed(entries)])})
 
 
-def phrase_runs(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+def phrase_runs(docs: DataFrame, common: np.ndarray, shared: np.ndarray, parts: int) -> DataFrame:
     """Sorted runs of the windows of common words in ``docs`` (lang, text), by range of prefixes."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(common)
+    bounded = docs.sparkSession.sparkContext.broadcast((common, shared))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = bitmap.value
-        trie, ids = PhraseTrie(), {np.uint64(0): 0}
-        table = lambda: np.fromiter(ids, np.uint64, len(ids))
+        bits, shared = bounded.value
+        numbered = dict(zip([0, *shared.tolist()], range(len(shared) + 1)))
+        trie, ids = PhraseTrie(), dict(numbered)
+        taken = lambda keep: _runs(trie, np.fromiter(ids, np.uint64, len(ids)), len(shared), keep, parts)
         for batch in batches:
             for texts, langs in _texts(batch):
                 found = Pieces(texts, langs)
@@ -224,8 +260,8 @@ def phrase_runs(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
                 usual = (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
                 distinct, at = np.unique(found.ids[usual], return_inverse=True)
                 if len(ids) + len(distinct) >= 1 << ID_BITS:
-                    yield from _runs(trie, table(), 0, parts)
-                    ids = {np.uint64(0): 0}
+                    yield from taken(0)
+                    ids = dict(numbered)
                 own = np.zeros(len(usual) + LONGEST, np.int64)
                 own[np.flatnonzero(usual)] = np.array([ids.setdefault(x, len(ids)) for x in distinct.tolist()], np.int64)[at]
                 piece = np.concatenate([found.piece, np.full(LONGEST, -1)])
@@ -238,20 +274,27 @@ def phrase_runs(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
                 begins = np.flatnonzero(joined[:n])
                 trie.add(own[begins], tails[begins])
                 if trie.sizes.total() > TRIE_ENTRIES:
-                    yield from _runs(trie, table(), TRIE_ENTRIES // 4, parts)
-        yield from _runs(trie, table(), 0, parts)
+                    yield from taken(TRIE_ENTRIES // 4)
+        yield from taken(0)
 
     return docs.mapInArrow(count, RUNS)
 
 
-def merge_runs(runs: DataFrame, least: int) -> DataFrame:
+def merge_runs(runs: DataFrame, shared: np.ndarray, least: int) -> DataFrame:
     """Phrases that occur ``least`` times or more: ids (array of long), n."""
+    bounded = runs.sparkSession.sparkContext.broadcast(shared)
+
     def merge(table: pa.Table) -> pa.Table:
+        shared = bounded.value
         own = [np.frombuffer(w.as_py(), np.uint64) for w in table["words"]]
-        words = np.unique(np.concatenate(own))
+        others = np.unique(np.concatenate(own))
+        words = np.concatenate([np.zeros(1, np.uint64), shared, others])
         parts = [_unpacked(e.as_py()) for e in table["entries"]]
-        ids = np.concatenate([np.searchsorted(words, w)[p[:LONGEST]] for w, p in zip(own, parts)], axis=1)
-        counts = np.concatenate([p[LONGEST] for p in parts])
+        for w, p in zip(own, parts):
+            at = np.nonzero(p[:LONGEST] > len(shared))
+            p[at] = (len(shared) + 1 + np.searchsorted(others, w))[p[at] - len(shared) - 1]
+        ids, counts = np.split(np.concatenate(parts, axis=1), [LONGEST])
+        counts = counts[0]
         order = np.lexsort((ids[2] << 32 | ids[3], ids[0] << 32 | ids[1]))
         ids, counts = ids[:, order], counts[order]
         found, totals = [], []
@@ -316,7 +359,8 @@ def collocations(docs: DataFrame, least: int = LEAST, reported: int = REPORTED)
         raise ValueError("two words share a number; change the constants of exprlab.llm.fingerprints")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // PARTITION_BYTES)
-    merge_runs(phrase_runs(rows, common_words(spark, words), parts), least).write.parquet(f"{folder}/phrases")
+    shared = shared_words(words)
+    merge_runs(phrase_runs(rows, common_words(words), shared, parts), shared, least).write.parquet(f"{folder}/phrases")
     best = score_phrases(spark.read.parquet(f"{folder}/phrases"), words)
 
     names = (counted.join(words.select("id"), "id", "left_semi").groupBy("id")
