@@ -78,11 +78,11 @@ def holdout_split(samples: DataFrame, test_size: float = TEST_SIZE,
                     .alias("split")))
 
 
-def fold_offsets(counts: dict[int, int], k: int = N_FOLDS) -> dict[int, int]:
-    """offset_c: number of samples in lower classes; fails on a class under k."""
-    small = {c: n for c, n in counts.items() if n < k}
+def fold_offsets(counts: dict[int, int], k: int = N_FOLDS, least: int | None = None) -> dict[int, int]:
+    """offset_c: number of samples in lower classes; fails on a class under ``least`` (k by default)."""
+    small = {c: n for c, n in counts.items() if n < (k if least is None else least)}
     if small:
-        raise ValueError(f"classes with fewer than {k} samples: {small}")
+        raise ValueError(f"classes with fewer than {k if least is None else least} samples: {small}")
     offsets, running = {}, 0
     for c in sorted(counts):
         offsets[c] = running
@@ -90,10 +90,12 @@ def fold_offsets(counts: dict[int, int], k: int = N_FOLDS) -> dict[int, int]:
     return offsets
 
 
-def stratified_folds(samples: DataFrame, k: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_folds(samples: DataFrame, k: int = N_FOLDS, seed: int = DEFAULT_SEED,
+                     least: int | None = None) -> DataFrame:
     """(sample_id, class, fold): fold = (offset_c + rank) mod k, so fold sizes
-    differ by at most one overall and within every class."""
-    offsets = fold_offsets(class_counts(samples), k)
+    differ by at most one overall and within every class. A class with fewer than
+    ``least`` samples (k by default) fails."""
+    offsets = fold_offsets(class_counts(samples), k, least)
     spark = samples.sparkSession
     off_df = spark.createDataFrame(list(offsets.items()), "class int, _class_offset bigint")
     ranked = class_rank(samples.select("sample_id", F.col("class").cast("int")), seed)

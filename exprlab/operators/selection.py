@@ -42,13 +42,16 @@ def present_moments(cells: DataFrame, keys: list[str]) -> DataFrame:
         F.var_pop("value").alias("_vp"))
 
 
-def outside_moments(by_fold: DataFrame, fold_ids: list[int]) -> DataFrame:
+def outside_moments(by_fold: DataFrame, fold_ids: list[int], within: tuple[str, ...] = ()) -> DataFrame:
     """Moments of the cells outside each fold, from each fold's own moments (fold,
-    feature_id, class, ...). No cell is read or copied again."""
+    feature_id, class, ...). No cell is read or copied again.
+
+    ``within`` names columns that tell several sets of folds apart. A fold id without
+    any cell gives the moments of all folds together."""
     others = F.filter(F.array(*[F.lit(f) for f in fold_ids]), lambda f: f != F.col("fold"))
     # At most one part for each other fold, in order, so that sums repeat exactly.
     parts = (by_fold.withColumn("_outside", F.explode(others))
-             .groupBy(F.col("_outside").alias("fold"), "feature_id", "class")
+             .groupBy(*within, F.col("_outside").alias("fold"), "feature_id", "class")
              .agg(F.array_sort(F.collect_list(F.struct("fold", "_np", "_avg", "_vp"))).alias("_parts"),
                   F.sum("_np").alias("_np"), F.sum("_nnull").alias("_nnull"),
                   F.min("_min").alias("_min"), F.max("_max").alias("_max")))
@@ -63,15 +66,19 @@ def outside_moments(by_fold: DataFrame, fold_ids: list[int]) -> DataFrame:
     return merged.withColumn("_vp", F.when(constant, F.lit(0.0)).when(F.col("_np") > 0, spread)).drop("_parts")
 
 
-def fold_anova_scores(by_fold: DataFrame, folds: DataFrame) -> DataFrame:
-    """(fold, feature_id, f_score): ANOVA F of each gene on the samples outside each
-    fold. ``by_fold`` are :func:`present_moments` by fold, feature_id and class;
-    ``folds`` lists sample_id, class and fold."""
-    fold_ids = fold_ids_of(folds)
+def fold_anova_scores(by_fold: DataFrame, folds: DataFrame, within: tuple[str, ...] = (),
+                      fold_ids: list[int] | None = None, outside: DataFrame | None = None) -> DataFrame:
+    """(within..., fold, feature_id, f_score): ANOVA F of each gene on the samples outside
+    each fold. ``by_fold`` are :func:`present_moments` by ``within``, fold, feature_id
+    and class; ``folds`` lists sample_id, class, fold and ``within``. Their
+    :func:`outside_moments` may be given as ``outside``, to be used again."""
+    fold_ids = fold_ids or fold_ids_of(folds)
+    keys = (*within, "fold")
     others = F.filter(F.array(*[F.lit(f) for f in fold_ids]), lambda f: f != F.col("fold"))
-    sizes = (class_sizes_of(folds, ("fold",)).select(F.explode(others).alias("fold"), "class", "n_class")
-             .groupBy("fold", "class").agg(F.sum("n_class").alias("n_class")))
-    return scores_of_moments(with_zeros(outside_moments(by_fold, fold_ids), sizes, ("fold",)), sizes, ("fold",))
+    sizes = (class_sizes_of(folds, keys).select(*within, F.explode(others).alias("fold"), "class", "n_class")
+             .groupBy(*keys, "class").agg(F.sum("n_class").alias("n_class")))
+    outside = outside or outside_moments(by_fold, fold_ids, within)
+    return scores_of_moments(with_zeros(outside, sizes, keys), sizes, keys)
 
 
 def fold_ids_of(folds: DataFrame) -> list[int]:

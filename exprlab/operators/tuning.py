@@ -18,7 +18,6 @@ names sorted and the last name varying fastest.
 from __future__ import annotations
 
 import itertools
-import statistics
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlab.operators import metrics, models, sampling, selection as sel
+from exprlab.sources.journal import FitJournal
 
 # The study's grids: every combination is one candidate (216 and 128).
 FOREST_GRID = {
@@ -56,6 +56,9 @@ DEFAULT_PARALLELISM = 8
 N_FOLDS = 5
 # The MLlib parameter that sets the number of trees of each learner.
 SIZE_PARAM = {"forest": "numTrees", "boosted": "maxIter"}
+WEIGHTING = {"forest": "balanced", "boosted": "positive"}
+# Stands for no fold: all rows of a search are training rows.
+WHOLE = -1
 
 
 def candidates(grid: dict) -> list[dict]:
@@ -117,55 +120,65 @@ class SearchResult:
     best_mean: float | None = None
     model: PipelineModel | None = None
 
-    def means(self) -> dict[int, float]:
-        per: dict[int, list[float]] = {}
-        for c, _, s in self.scores:
-            per.setdefault(c, []).append(s)
-        return {c: statistics.fmean(v) for c, v in per.items()}
-
 
 def _fold_selectors(vectors: DataFrame, folds: DataFrame, percentiles: list[int],
-                    feature_names: list[str]) -> dict[tuple[int, int], models.AnovaSelectorModel]:
-    """Selector models for every (fold, percentile), fitted on each fold's
-    training rows only, from one pass over the cells of all folds."""
-    fold_ids = sel.fold_ids_of(folds)
-    cells = (vectors.select("sample_id", F.posexplode("features").alias("feature_id", "_value"))
-             .join(folds.select("sample_id", "class", "fold"), "sample_id")
+                    feature_names: list[str]) -> dict[tuple[int, int, int], models.AnovaSelectorModel]:
+    """Selector models for every (search, fold, percentile), fitted on the search's rows
+    outside the fold, from one pass over the non-zero cells for all searches and folds.
+
+    Fold ``WHOLE`` leaves no row out. Folds without a search belong to search 0."""
+    folds = folds if "search" in folds.columns else folds.withColumn("search", F.lit(0))
+    fold_ids, within = [WHOLE, *sel.fold_ids_of(folds)], ("search",)
+    cells = (vectors.select("sample_id", F.posexplode("features").alias("feature_id", "_value")).where("_value <> 0")
+             .join(folds.select("search", "sample_id", "class", "fold"), "sample_id")
              .withColumn("value", F.when(~F.isnan("_value"), F.col("_value"))))
-    by_fold = sel.present_moments(cells, ["fold", "feature_id", "class"]).checkpoint()
-    rows = (sel.outside_moments(by_fold, fold_ids).groupBy("fold", "feature_id")
-            .agg((F.sum(F.col("_np") * F.col("_avg")) / F.sum("_np")).alias("m")).collect())
-    means = {(r["fold"], r["feature_id"]): r["m"] for r in rows}
+    by_fold = sel.present_moments(cells, ["search", "fold", "feature_id", "class"]).checkpoint()
+    moments = sel.outside_moments(by_fold, fold_ids, within).checkpoint()
+    sizes = {(r["search"], r["fold"]): r["count"] for r in folds.groupBy("search", "fold").count().collect()}
+    outside = {(s, f): sum(n for (t, g), n in sizes.items() if t == s and g != f)
+               for s in {s for s, _ in sizes} for f in fold_ids}
+    # A gene's mean counts its absent cells as zeros and leaves missing values out.
+    means = {(r["search"], r["fold"], r["feature_id"]):
+             (r["total"] or 0.0) / max(1, outside[r["search"], r["fold"]] - r["missing"])
+             for r in moments.groupBy("search", "fold", "feature_id").agg(
+                 F.sum(F.col("_np") * F.col("_avg")).alias("total"), F.sum("_nnull").alias("missing")).collect()}
+    n_features = len(feature_names)
     real = [p for p in percentiles if p < models.ALL_GENES]
-    kept: dict[tuple[int, int], list[tuple[int, float]]] = {}
+    kept: dict[tuple[int, int, int], list[tuple[int, float]]] = {}
     if real:
-        scores = sel.fold_anova_scores(by_fold, folds)
-        for r in sel.percentile_selection(scores, real, ("fold",)).collect():
-            kept.setdefault((r["fold"], r["percentile"]), []).append((r["feature_id"], r["f_score"]))
-    n_features = len(feature_names)
+        # Genes that are zero in all training rows have no moments, but count as genes.
+        sets = F.array(*[F.struct(F.lit(s).alias("search"), F.lit(f).alias("fold")) for s, f in sorted(outside)])
+        genes = vectors.sparkSession.range(n_features).select(F.col("id").cast("int").alias("feature_id"), F.explode(sets).alias("of"))
+        scores = genes.select("of.*", "feature_id").join(
+            sel.fold_anova_scores(by_fold, folds, within, fold_ids, moments).checkpoint(), ["search", "fold", "feature_id"], "left")
+        scores = scores.withColumn("f_score", F.coalesce("f_score", F.lit(float("nan")))).checkpoint()
+        for r in sel.percentile_selection(scores, real, ("search", "fold")).collect():
+            kept.setdefault((r["search"], r["fold"], r["percentile"]), []).append((r["feature_id"], r["f_score"]))
     out = {}
-    for f in fold_ids:
+    for s, f in outside:
         for p in percentiles:
-            chosen = (sorted(kept.get((f, p), [])) if p < models.ALL_GENES
+            chosen = (sorted(kept.get((s, f, p), [])) if p < models.ALL_GENES
                       else [(i, float("nan")) for i in range(n_features)])
             idx = [int(i) for i, _ in chosen]
-            out[(f, p)] = models.AnovaSelectorModel(
+            out[(s, f, p)] = models.AnovaSelectorModel(
                 percentile=p, featureNames=feature_names, selectedIndices=idx,
-                fillValues=[float(means.get((f, i)) or 0.0) for i in idx],
-                fScores=[float(s) for _, s in chosen])
+                fillValues=[float(means.get((s, f, i), 0.0)) for i in idx],
+                fScores=[float(v) for _, v in chosen])
     return out
 
 
-def prepare_folds(vectors: DataFrame, folds: DataFrame, percentiles: list[int],
-                  feature_names: list[str], weighting: str,
+def prepare_folds(vectors: DataFrame, folds: DataFrame, fold_ids: list[int], percentiles: list[int],
+                  selectors: dict[tuple[int, int, int], models.AnovaSelectorModel], search: int, weighting: str,
                   fixed_weight: float | None = None) -> dict[tuple[int, int], FoldData]:
-    """Cached, selected and weighted training / validation rows per (fold, percentile)."""
-    selectors = _fold_selectors(vectors, folds, percentiles, feature_names)
+    """Cached, selected and weighted training and validation rows per (fold, percentile).
+
+    ``folds`` lists the rows of one search. Fold ``WHOLE`` trains on all of them and
+    is validated on the vectors that are not in ``folds``."""
     counts = {(r["fold"], r["class"]): r["n"] for r in
               folds.groupBy("fold", "class").agg(F.count(F.lit(1)).alias("n")).collect()}
-    fold_ids = sorted({f for f, _ in counts})
     classes = sorted({c for _, c in counts})
-    keyed = vectors.join(folds.select("sample_id", "fold"), "sample_id")
+    keyed = (vectors.join(folds.select("sample_id", "fold"), "sample_id", "left")
+             .withColumn("fold", F.coalesce("fold", F.lit(WHOLE))))
     out = {}
     for f in fold_ids:
         train_counts = {c: sum(n for (g, cc), n in counts.items() if cc == c and g != f) for c in classes}
@@ -173,10 +186,10 @@ def prepare_folds(vectors: DataFrame, folds: DataFrame, percentiles: list[int],
         weights = _weights(train_counts, weighting, fixed_weight)
         wmodel = models.ClassWeighterModel(mode=weighting, classes=sorted(weights),
                                            weights=[weights[c] for c in sorted(weights)])
-        train_rows = models.fit_rows(keyed.filter(F.col("fold") != f).drop("fold"))
+        train_rows = models.fit_rows(keyed.filter((F.col("fold") != f) & (F.col("fold") != WHOLE)).drop("fold"))
         valid_rows = keyed.filter(F.col("fold") == f).drop("fold")
         for p in percentiles:
-            sm = selectors[(f, p)]
+            sm = selectors[(search, f, p)]
             out[(f, p)] = FoldData(
                 train=wmodel.transform(sm.transform(train_rows)).select(
                     "sample_id", "class", "selected", "weight").cache(),
@@ -249,45 +262,77 @@ def cross_validate(kind: str, params: dict, vectors: DataFrame, folds: DataFrame
     return [(f, sizes[f], s) for _, f, s in sorted(result, key=lambda t: t[1])]
 
 
+class SearchPaused(Exception):
+    """A search has made as many fits as it was allowed; its journal keeps them."""
+
+
 def evaluate_grid(kind: str, cands: list[dict], vectors: DataFrame, folds: DataFrame,
                   feature_names: list[str], parallelism: int = DEFAULT_PARALLELISM,
-                  fixed_weight: float | None = None) -> list[tuple[int, int, float]]:
-    """(candidate, fold, balanced accuracy) for every candidate and fold."""
-    weighting = "balanced" if kind == "forest" else "positive"
-    percentiles = sorted({learner_params(kind, c)[0] for c in cands})
-    prepared = prepare_folds(vectors, folds, percentiles, feature_names, weighting, fixed_weight)
-    fold_ids = sorted({f for f, _ in prepared})
+                  fixed_weight: float | None = None, journal: FitJournal | None = None, most_fits: int | None = None,
+                  selectors: dict | None = None, search: int = 0) -> list[tuple[int, int, float]]:
+    """(candidate, fold, balanced accuracy) for every candidate and fold.
+
+    With a ``journal``, fits that it holds are not repeated, and each new one is
+    recorded as it ends. ``most_fits`` ends the call with :class:`SearchPaused` once
+    so many new scores are recorded and others are open."""
+    sizes = [int(learner_params(kind, c)[1].get(SIZE_PARAM[kind], _default_size(kind))) for c in cands]
+    fold_ids = sel.fold_ids_of(folds)
+    keys = {}
+    if journal:
+        digest = journal.fold_keys(folds)
+        keys = {(ci, f): journal.key(kind, {**cand, "fixed_weight": fixed_weight}, digest, f)
+                for ci, cand in enumerate(cands) for f in fold_ids}
+    finished = journal.scores() if journal else {}
+    scores = [(ci, f, finished[key]) for (ci, f), key in keys.items() if key in finished]
+    missing = [(ci, f) for ci in range(len(cands)) for f in fold_ids if keys.get((ci, f)) not in finished]
+    wanted = missing[:most_fits]
     # Boosted candidates that differ only in their rounds share one fit per fold.
-    size_param = SIZE_PARAM[kind]
-    default_size = (models.FOREST_DEFAULTS if kind == "forest" else models.BOOSTED_DEFAULTS)[size_param]
-    groups: dict[tuple, list[tuple[int, int]]] = {}
-    for ci, cand in enumerate(cands):
-        p, mllib = learner_params(kind, cand)
-        size = int(mllib.pop(size_param, default_size))
-        alone = size if kind == "forest" else None
-        groups.setdefault((p, tuple(sorted(mllib.items())), alone), []).append((ci, size))
-    tasks = [(p, dict(rest), members, f) for (p, rest, _), members in groups.items() for f in fold_ids]
-
-    def run(task):
-        p, rest, members, f = task
-        by_size = _fit_and_score(kind, rest, sorted({s for _, s in members}), prepared[(f, p)])
-        return [(ci, f, by_size[s]) for ci, s in members]
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scores = [row for rows in pool.map(run, tasks) for row in rows]
-    finally:
-        release(prepared)
+    groups: dict[tuple, list[int]] = {}
+    for ci, f in wanted:
+        p, mllib = learner_params(kind, cands[ci])
+        mllib.pop(SIZE_PARAM[kind], None)
+        alone = sizes[ci] if kind == "forest" else None
+        groups.setdefault((f, p, tuple(sorted(mllib.items())), alone), []).append(ci)
+    if groups:
+        percentiles = sorted({p for _, p, *_ in groups})
+        selectors = selectors or _fold_selectors(vectors, folds, percentiles, feature_names)
+        prepared = prepare_folds(vectors, folds, sorted({f for f, *_ in groups}), percentiles, selectors, search,
+                                 WEIGHTING[kind], fixed_weight)
+
+        def run(task):
+            (f, p, rest, _), members = task
+            by_size = _fit_and_score(kind, dict(rest), sorted({sizes[ci] for ci in members}), prepared[(f, p)])
+            if journal:
+                for ci in members:
+                    journal.record(keys[ci, f], by_size[sizes[ci]])
+            return [(ci, f, by_size[sizes[ci]]) for ci in members]
+
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                scores += [row for rows in pool.map(run, groups.items()) for row in rows]
+        finally:
+            release(prepared)
+    if len(wanted) < len(missing):
+        raise SearchPaused(f"{len(missing) - len(wanted)} of {len(cands) * len(fold_ids)} fits are open")
     return sorted(scores)
 
 
-def best_candidate(scores: list[tuple[int, int, float]]) -> tuple[int, float]:
-    """Highest unweighted mean fold score; ties go to the lowest candidate."""
+def _default_size(kind: str) -> int:
+    return (models.FOREST_DEFAULTS if kind == "forest" else models.BOOSTED_DEFAULTS)[SIZE_PARAM[kind]]
+
+
+def mean_scores(scores: list[tuple[int, int, float]]) -> dict[int, float]:
+    """Each candidate's unweighted mean fold score."""
     per: dict[int, list[float]] = {}
     for c, _, s in scores:
         per.setdefault(c, []).append(s)
     # Added in order of size, so equal score sets tie exactly.
-    means = {c: sum(sorted(v)) / len(v) for c, v in per.items()}
+    return {c: sum(sorted(v)) / len(v) for c, v in per.items()}
+
+
+def best_candidate(scores: list[tuple[int, int, float]]) -> tuple[int, float]:
+    """Highest unweighted mean fold score; ties go to the lowest candidate."""
+    means = mean_scores(scores)
     top = max(means.values())
     winner = min(c for c, m in means.items() if m == top)
     return winner, means[winner]
@@ -295,14 +340,15 @@ def best_candidate(scores: list[tuple[int, int, float]]) -> tuple[int, float]:
 
 def grid_search(kind: str, grid: dict, vectors: DataFrame, samples: DataFrame,
                 feature_names: list[str], k: int = N_FOLDS, seed: int = sampling.DEFAULT_SEED,
-                parallelism: int = DEFAULT_PARALLELISM, refit: bool = True) -> SearchResult:
+                parallelism: int = DEFAULT_PARALLELISM, refit: bool = True, journal: FitJournal | None = None,
+                most_fits: int | None = None) -> SearchResult:
     """Score every candidate by stratified k-fold balanced accuracy on ``samples``
     (sample_id, class), with folds assigned afresh on them, then refit the winner
-    on all of ``samples``."""
+    on all of ``samples``. See :func:`evaluate_grid` for searches that stop and go on."""
     cands = candidates(grid)
     folds = sampling.stratified_folds(samples, k, seed).cache()
     rows = vectors.join(samples.select("sample_id"), "sample_id", "left_semi")
-    scores = evaluate_grid(kind, cands, rows, folds, feature_names, parallelism)
+    scores = evaluate_grid(kind, cands, rows, folds, feature_names, parallelism, journal=journal, most_fits=most_fits)
     folds.unpersist()
     best, mean = best_candidate(scores)
     result = SearchResult(kind=kind, grid=grid, scores=scores, best=best,
@@ -312,21 +358,45 @@ def grid_search(kind: str, grid: dict, vectors: DataFrame, samples: DataFrame,
     return result
 
 
+@dataclass
+class OuterFold:
+    """What a nested cross-validation found without one outer fold, and its score on it."""
+    fold: int
+    n: int
+    means: dict[int, float]
+    best: int
+    score: float
+
+
 def nested_cv(kind: str, grid: dict, vectors: DataFrame, samples: DataFrame,
               feature_names: list[str], outer: int = N_FOLDS, inner: int = N_FOLDS,
-              seed: int = sampling.DEFAULT_SEED, parallelism: int = DEFAULT_PARALLELISM
-              ) -> list[tuple[int, float, int, dict]]:
-    """(fold, score, winning candidate, its parameters) per outer fold: the grid
-    search runs on the other outer folds only (inner folds assigned afresh), its
-    refitted winner is scored on the outer fold."""
-    outer_folds = sampling.stratified_folds(samples, outer, seed).cache()
-    out = []
-    for f in sorted(r["fold"] for r in outer_folds.select("fold").distinct().collect()):
-        train = outer_folds.filter(F.col("fold") != f).select("sample_id", "class")
-        test = outer_folds.filter(F.col("fold") == f).select("sample_id")
-        res = grid_search(kind, grid, vectors, train, feature_names, inner, seed, parallelism)
-        scored = models.score(res.model, vectors.join(test, "sample_id", "left_semi"))
-        ba = metrics.balanced_accuracy(scored, by=()).first()["balanced_accuracy"]
-        out.append((f, float(ba), res.best, res.best_params))
-    outer_folds.unpersist()
-    return out
+              seed: int = sampling.DEFAULT_SEED, parallelism: int = DEFAULT_PARALLELISM,
+              journal: FitJournal | None = None) -> list[OuterFold]:
+    """One grid search per outer fold, on the other outer folds only (inner folds
+    assigned afresh); its winner is refitted there and scored on the outer fold.
+
+    The genes of all inner and outer training sets are selected from moments that
+    one pass over the cells gives. An inner class may have fewer samples than folds."""
+    cands = candidates(grid)
+    outer_folds = sampling.stratified_folds(samples, outer, seed).checkpoint()
+    sizes = {r["fold"]: r["count"] for r in outer_folds.groupBy("fold").count().collect()}
+    inner_folds = reduce(DataFrame.unionByName, [
+        sampling.stratified_folds(outer_folds.filter(F.col("fold") != f), inner, seed, least=1).withColumn("search", F.lit(f))
+        for f in sorted(sizes)]).checkpoint()
+    rows = vectors.join(samples.select("sample_id"), "sample_id", "left_semi")
+    percentiles = sorted({learner_params(kind, c)[0] for c in cands})
+    selectors = _fold_selectors(rows, inner_folds, percentiles, feature_names)
+
+    def without(fold: int) -> OuterFold:
+        own = inner_folds.filter(F.col("search") == fold).drop("search")
+        scores = evaluate_grid(kind, cands, rows, own, feature_names, parallelism, journal=journal,
+                               selectors=selectors, search=fold)
+        best, _ = best_candidate(scores)
+        percentile, mllib = learner_params(kind, cands[best])
+        size = int(mllib.pop(SIZE_PARAM[kind], _default_size(kind)))
+        whole = prepare_folds(rows, own, [WHOLE], [percentile], selectors, fold, WEIGHTING[kind])
+        score = _fit_and_score(kind, mllib, [size], whole[(WHOLE, percentile)])[size]
+        release(whole)
+        return OuterFold(fold, sizes[fold], mean_scores(scores), best, score)
+
+    return [without(f) for f in sorted(sizes)]

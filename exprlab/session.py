@@ -112,6 +112,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a file that readers see only once it is whole (hidden until it is renamed)."""
+    fs, hidden = _hadoop_path(spark, f"{folder}/_{name}")
+    out = fs.create(hidden, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(hidden, _hadoop_path(spark, f"{folder}/{name}")[1])
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller wrote itself earlier in this run."""
     fs, hpath = _hadoop_path(spark, path)

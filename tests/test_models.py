@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from exprlab.operators import explain, models, sampling, tuning
+from exprlab.sources.journal import FitJournal
 
 N_SAMPLES, N_GENES, PLANTED = 80, 24, 7
 NAMES = [f"gene{i:02d}" for i in range(N_GENES)]
@@ -87,8 +88,8 @@ def test_fold_selection_ignores_held_out_labels(vectors):
     flipped_folds = folds.withColumn(
         "class", F.when(F.col("fold") == 0, 1 - F.col("class")).otherwise(F.col("class")))
     again = tuning._fold_selectors(flipped_vectors, flipped_folds, [25], NAMES)
-    assert again[(0, 25)].selected() == base[(0, 25)].selected()
-    assert again[(0, 25)].getOrDefault("fillValues") == base[(0, 25)].getOrDefault("fillValues")
+    assert again[(0, 0, 25)].selected() == base[(0, 0, 25)].selected()
+    assert again[(0, 0, 25)].getOrDefault("fillValues") == base[(0, 0, 25)].getOrDefault("fillValues")
 
 
 def test_candidate_numbering():
@@ -144,3 +145,51 @@ def test_boosted_sizes_share_a_fit(vectors):
     for i, cand in enumerate(cands):
         alone = tuning.cross_validate("boosted", cand, vectors, folds, NAMES)
         assert [(f, s) for c, f, s in together if c == i] == [(f, s) for f, _, s in alone]
+
+
+def _flipped(rows, folds, fold):
+    held = folds.filter(F.col("fold") == fold).select("sample_id", F.lit(1).alias("held"))
+    return (rows.join(held, "sample_id", "left")
+            .withColumn("class", F.when(F.col("held") == 1, 1 - F.col("class")).otherwise(F.col("class"))).drop("held"))
+
+
+def test_nested_winner_ignores_the_outer_fold(vectors):
+    grid = {"select__percentile": [20, 50], "rf__n_estimators": [3], "rf__max_depth": [3]}
+    samples = vectors.select("sample_id", "class")
+    found = tuning.nested_cv("forest", grid, vectors, samples, NAMES, outer=2, inner=2)
+    assert [(o.fold, o.n, sorted(o.means)) for o in found] == [(0, 40, [0, 1]), (1, 40, [0, 1])]
+    # The folds stay as they are; only the classes of fold 0 are exchanged (both have 20 of each).
+    folds = sampling.stratified_folds(samples, 2).checkpoint()
+    keep = sampling.stratified_folds
+
+    def same_folds(rows, k, seed, least=None):
+        return folds.join(_flipped(samples, folds, 0).withColumnRenamed("class", "c"), "sample_id").select(
+            "sample_id", F.col("c").alias("class"), "fold") if least is None else keep(rows, k, seed, least)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sampling, "stratified_folds", same_folds)
+        again = tuning.nested_cv("forest", grid, _flipped(vectors, folds, 0), samples, NAMES, outer=2, inner=2)
+    assert (again[0].means, again[0].best) == (found[0].means, found[0].best)
+    assert again[0].score == pytest.approx(1 - found[0].score)
+
+
+def test_stopped_search_goes_on(spark, vectors, monkeypatch):
+    grid = {"select__percentile": [20, 50], "rf__n_estimators": [3]}
+    samples = vectors.select("sample_id", "class")
+    whole = tuning.grid_search("forest", grid, vectors, samples, NAMES, k=3, refit=False)
+    folder, fits, fit = tempfile.mkdtemp(prefix="fits-"), [], tuning._fit_and_score
+    monkeypatch.setattr(tuning, "_fit_and_score", lambda *a: fits.append(1) or fit(*a))
+
+    def search(session, data_key="a", **more):
+        return tuning.grid_search("forest", grid, vectors, samples, NAMES, k=3, refit=False,
+                                  journal=FitJournal(session, folder, data_key), **more)
+
+    with pytest.raises(tuning.SearchPaused):
+        search(spark, most_fits=4)
+    assert len(fits) == 4
+    again = search(spark.newSession())
+    assert len(fits) == 6 and (again.scores, again.best) == (whole.scores, whole.best)
+    # Other data: no fit is taken over.
+    with pytest.raises(tuning.SearchPaused):
+        search(spark, data_key="b", most_fits=1)
+    assert len(fits) == 7
