@@ -89,16 +89,19 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS,
 
     Every query gets ``k`` rows, or all there are if the table has fewer for it.
     Both inputs have vec_id and embedding. A row is no neighbour of a query with
-    its own id. Ties go to the smaller id; repeated rows count once. Vectors that
+    its own id. Ties go to the smaller id; repeated rows count once, and of rows that
+    share an id but not a vector, any may be taken. Vectors that
     are null, zero or not finite take no part, and vectors of different lengths
     do not meet.
     """
     asked, index = usable_vectors(queries), usable_vectors(rows)
-    blocks = 1 + index.count() // BLOCK_ROWS
-    spread = (_hashed(index, 1, tables)
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")))
-    sent = (_hashed(asked, probes, tables)
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    hashed = _hashed(index, 1, tables)
+    # One row per table and axis. Only buckets above BLOCK_ROWS are cut into blocks.
+    sizes = F.broadcast(hashed.groupBy("table", "axis").agg((1 + F.floor(F.count("*") / BLOCK_ROWS)).cast("int").alias("blocks")))
+    spread = (hashed.join(sizes, ["table", "axis"])
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks"))
+    sent = (_hashed(asked, probes, tables).join(sizes, ["table", "axis"])
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
 
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -144,7 +147,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS,
     if not n_short:
         return near
     # Every part of the short queries meets every block of rows.
-    parts = 1 + n_short // BLOCK_ROWS
+    parts, blocks = 1 + n_short // BLOCK_ROWS, 1 + index.count() // BLOCK_ROWS
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     exact = searched(short.withColumn("part", dealt(parts)).withColumn("block", every(blocks)),

@@ -37,12 +37,12 @@ TRIE_ENTRIES = 1_200_000
 CONTAINER_ENTRIES = 50_000
 # Task-own word ids take 21 bits, so that three of them fit into one integer.
 ID_BITS = 21
-HELD_WORDS = 400_000
+HELD_WORDS = 250_000
 FILTER_BITS = 24
 # The most frequent words have the same number in all tasks: this many at most.
 SHARED_WORDS = 1 << 17
-CHUNK_BYTES = 1 << 22
-PARTITION_BYTES = 8_000_000
+CHUNK_BYTES = 1 << 21
+PARTITION_BYTES = 5_000_000
 
 CUTS = np.zeros(256, bool)
 CUTS[list(b".,;:!?\n\x0b\x0c\r")] = True
