@@ -143,8 +143,9 @@ class AnovaSelectorModel(Model, _SelectorParams, DefaultParamsReadable, DefaultP
         if not idx:
             picked = F.array().cast("array<double>")
         else:
-            positions = F.array(*[F.lit(i + 1) for i in idx])
-            fill = F.array(*[F.lit(float(v)) for v in fills])
+            # As one text each: thousands of single literals take seconds to plan.
+            positions = F.split(F.lit(",".join(str(i + 1) for i in idx)), ",").cast("array<int>")
+            fill = F.split(F.lit(",".join(repr(float(v)) for v in fills)), ",").cast("array<double>")
             picked = F.transform(positions, lambda p, j: F.nanvl(
                 F.element_at(src, p), F.element_at(fill, j + 1)))
         return dataset.withColumn(self.getOutputCol(), array_to_vector(picked))
@@ -298,12 +299,15 @@ def study_pipeline(kind: str, percentile: int, params: dict | None = None,
     raise ValueError(f"unknown model kind {kind!r}")
 
 
-def fit_rows(rows: DataFrame) -> DataFrame:
+def fit_rows(rows: DataFrame, n_cells: int | None = None) -> DataFrame:
     """Training rows in a fixed layout: hash-partitioned by sample_id into a
     count that grows with rows x genes and sorted within partitions, so that a
-    seeded fit repeats exactly for the same rows."""
-    n, width = rows.agg(F.count("*"), F.max(F.size("features"))).first()
-    parts = max(1, math.ceil(n * (width or 0) / CELLS_PER_FIT_PARTITION))
+    seeded fit repeats exactly for the same rows. ``n_cells``, if known, saves a
+    pass over the rows."""
+    if n_cells is None:
+        n, width = rows.agg(F.count("*"), F.max(F.size("features"))).first()
+        n_cells = n * (width or 0)
+    parts = max(1, math.ceil(n_cells / CELLS_PER_FIT_PARTITION))
     return rows.repartition(parts, "sample_id").sortWithinPartitions("sample_id")
 
 

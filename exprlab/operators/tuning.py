@@ -186,7 +186,9 @@ def prepare_folds(vectors: DataFrame, folds: DataFrame, fold_ids: list[int], per
         weights = _weights(train_counts, weighting, fixed_weight)
         wmodel = models.ClassWeighterModel(mode=weighting, classes=sorted(weights),
                                            weights=[weights[c] for c in sorted(weights)])
-        train_rows = models.fit_rows(keyed.filter((F.col("fold") != f) & (F.col("fold") != WHOLE)).drop("fold"))
+        n_genes = len(selectors[(search, f, percentiles[0])].getFeatureNames())
+        train_rows = models.fit_rows(keyed.filter((F.col("fold") != f) & (F.col("fold") != WHOLE)).drop("fold"),
+                                     sum(train_counts.values()) * n_genes)
         valid_rows = keyed.filter(F.col("fold") == f).drop("fold")
         for p in percentiles:
             sm = selectors[(search, f, p)]

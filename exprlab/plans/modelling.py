@@ -20,6 +20,7 @@ from exprlab.operators import curves, explain, metrics, models, prepare, samplin
 from exprlab.plans.study import StudyData, study
 from exprlab.session import mark_complete, new_run_folder
 from exprlab.sources import persist
+from exprlab.sources.journal import FitJournal
 
 GRIDS = {"forest": tuning.FOREST_GRID, "boosted": tuning.BOOSTED_GRID}
 UNTUNED = {"forest": tuning.FOREST_UNTUNED, "boosted": tuning.BOOSTED_UNTUNED}
@@ -136,6 +137,11 @@ def _with_summary(df: DataFrame) -> DataFrame:
     return df.withColumn("mean", F.lit(summary["mean"])).withColumn("std", F.lit(summary["std"]))
 
 
+def fit_journal(s: StudyData) -> FitJournal | None:
+    """Where searches over this input keep their finished fits; none if written tables are not to be reused."""
+    return FitJournal(s.spark, f"{s.workspace}/journals/{s.fingerprint}", s.fingerprint) if s.reuse_written else None
+
+
 def tuned_search(spark: SparkSession, data_dir: str, kind: str = "forest",
                  grid: dict | None = None) -> dict:
     """The saved grid search of ``kind`` on the training split, running and saving
@@ -148,7 +154,8 @@ def tuned_search(spark: SparkSession, data_dir: str, kind: str = "forest",
         if folder is None and s.reuse_written:
             folder = persist.search_folder(spark, key, kind)
         if folder is None:
-            result = tuning.grid_search(kind, grid, s.model_vectors, s.train_rows(), s.feature_names)
+            result = tuning.grid_search(kind, grid, s.model_vectors, s.train_rows(), s.feature_names,
+                                        journal=fit_journal(s))
             folder = persist.search_folder(spark, key, kind, new=True)
             persist.save_search(spark, result, folder, s.feature_names, s.codes,
                                 tuning.candidates(grid))
@@ -206,10 +213,10 @@ def nested_cv(spark: SparkSession, data_dir: str, kind: str = "forest",
     other folds and its winner is scored on the fold; the outer-fold scores are
     written as a table."""
     s = study(spark, data_dir)
-    rows = tuning.nested_cv(kind, grid or GRIDS[kind], s.model_vectors, s.labelled, s.feature_names)
-    df = spark.createDataFrame(
-        [(f, sc, c, tuning.params_text(p)) for f, sc, c, p in rows],
-        "fold int, score double, candidate int, params map<string,string>")
+    cands = tuning.candidates(grid or GRIDS[kind])
+    rows = tuning.nested_cv(kind, grid or GRIDS[kind], s.model_vectors, s.labelled, s.feature_names, journal=fit_journal(s))
+    df = spark.createDataFrame([(o.fold, o.score, o.best, tuning.params_text(cands[o.best])) for o in rows],
+                               "fold int, score double, candidate int, params map<string,string>")
     out = _with_summary(df)
     return persist.write_table(spark, out, "nested_cv", kind)
 
@@ -314,18 +321,60 @@ def _saved_params(saved: dict) -> dict:
             else float(learner.getOrDefault("featureSubsetStrategy"))}
 
 
-def search_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persist the forest grid search and restore it in a new session: per
-    candidate the mean fold score before and after, and the winner flag."""
-    saved = tuned_search(spark, data_dir, "forest")
-    before = saved["scores"].groupBy("candidate").agg(F.avg("score").alias("mean_before"))
+def search_roundtrip(spark: SparkSession, data_dir: str, kind: str = "forest", grid: dict | None = None) -> DataFrame:
+    """Save a finished grid search and restore it in a new session: per candidate the
+    mean fold score before and after, and the winner flag.
+
+    The job fails if the restored pipeline scores the test split otherwise than the
+    fitted one did."""
+    s = study(spark, data_dir)
+    grid = grid or GRIDS[kind]
+    result = tuning.grid_search(kind, grid, s.model_vectors, s.train_rows(), s.feature_names, journal=fit_journal(s))
+    test = _split_rows(s, "test")
+    before = {r["sample_id"]: r["probability"] for r in models.score(result.model, test).collect()}
+    folder = new_run_folder(spark, "searches", "roundtrip", kind)
+    persist.save_search(spark, result, folder, s.feature_names, s.codes, tuning.candidates(grid))
+    restored = persist.load_search(spark.newSession(), folder)
+    after = {r["sample_id"]: r["probability"] for r in models.score(restored["model"], test).collect()}
+    if after != before:
+        raise ValueError("the restored pipeline does not predict as before")
+    means = tuning.mean_scores([tuple(r) for r in restored["scores"].select("candidate", "fold", "score").collect()])
+    return spark.createDataFrame(
+        [(c, mean, means.get(c), c == restored["best"]) for c, mean in sorted(tuning.mean_scores(result.scores).items())],
+        "candidate int, mean_before double, mean_after double, is_best boolean")
+
+
+def resumed_search(spark: SparkSession, data_dir: str, kind: str = "forest", grid: dict | None = None) -> DataFrame:
+    """Stop a grid search when half of its fits are stored, and continue it in a new session.
+
+    Per candidate: the folds scored before and after the stop, the mean score, and
+    whether it won. The winner is refitted on the training split and saved."""
+    s = study(spark, data_dir)
+    grid = grid or GRIDS[kind]
+    cands = tuning.candidates(grid)
+    folder = new_run_folder(spark, "journals", "resumed")
+
+    def search(session: SparkSession, most_fits: int | None = None):
+        return tuning.grid_search(kind, grid, s.model_vectors, s.train_rows(), s.feature_names, most_fits=most_fits,
+                                  journal=FitJournal(session, folder, s.fingerprint))
+
+    try:
+        search(spark, (len(cands) * tuning.N_FOLDS + 1) // 2)
+    except tuning.SearchPaused:
+        pass
     other = spark.newSession()
-    restored = persist.load_search(other, saved["folder"])
-    after = restored["scores"].groupBy("candidate").agg(F.avg("score").alias("mean_after"))
-    after = spark.createDataFrame(after.collect(), "candidate int, mean_after double")
-    return (before.join(after, "candidate")
-            .withColumn("is_best", F.col("candidate") == F.lit(int(restored["best"])))
-            .select("candidate", "mean_before", "mean_after", "is_best"))
+    stored = FitJournal(other, folder, s.fingerprint)
+    folds = sampling.stratified_folds(s.train_rows())
+    digest, scores = stored.fold_keys(folds), stored.scores()
+    before = [sum(stored.key(kind, {**c, "fixed_weight": None}, digest, f) in scores for f in range(tuning.N_FOLDS))
+              for c in cands]
+    result = search(other)
+    saved = new_run_folder(spark, "searches", "resumed", kind)
+    persist.save_search(spark, result, saved, s.feature_names, s.codes, cands)
+    means = tuning.mean_scores(result.scores)
+    return spark.createDataFrame(
+        [(i, n, tuning.N_FOLDS - n, means[i], i == result.best) for i, n in enumerate(before)],
+        "candidate int, n_before int, n_after int, mean double, is_best boolean")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str, tuned: bool = True) -> DataFrame:
