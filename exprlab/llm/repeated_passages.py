@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlab.llm.fingerprints import BASE, Sequence, Texts, Words, mixed
-from exprlab.llm.shared_windows import Anchors, WindowRule, spread, without_shared_windows
+from exprlab.llm.shared_windows import NO_ID, Anchors, WindowRule, spread, without_shared_windows
 
 PASSAGE = 50
 PERIOD = 31
@@ -53,7 +53,7 @@ class EarlierPassages(WindowRule):
         return False
 
     def is_repeated(self, owner: np.ndarray, least: np.ndarray) -> np.ndarray:
-        return owner > least
+        return (owner > least) & (owner != NO_ID)
 
     def result(self, texts: Texts, covered: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> dict[str, list]:
         out: dict[str, list] = {"n_words": sizes.tolist(), "n_removed": [], "kept": []}
@@ -69,6 +69,8 @@ class EarlierPassages(WindowRule):
 def remove_earlier_passages(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Remove each word inside a 50-word passage that also starts in a document with a smaller id.
 
+    A row without doc_id comes neither before nor after others: it keeps its words
+    and removes none elsewhere.
     ``docs`` has doc_id and text (null: no words); words are runs of characters
     other than ASCII white space. Rows that share an id do not count as earlier
     than each other. Returns the ``keep`` columns (doc_id unless given), n_words,

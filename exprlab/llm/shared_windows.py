@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from exprlab.llm.fingerprints import Sequence, Texts, chunks_of
 
 BLOCK_BYTES = 6_000_000
+# Stands for a missing doc_id, and is larger than all others.
+NO_ID = 2**63 - 1
 PACKED = "bucket int, block int, step int, entries binary"
 
 
@@ -168,8 +170,9 @@ def without_shared_windows(docs: DataFrame, rule: WindowRule, schema: str, keep:
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // block_bytes)
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     placed = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"),
+        F.pmod(F.coalesce(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")), F.xxhash64("text")),
+               F.lit(blocks)).cast("int").alias("block"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
         F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("_text"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)])
 
     def chunks(table: pa.Table):

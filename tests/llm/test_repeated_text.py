@@ -85,3 +85,10 @@ def test_empty_tables_and_rows_without_id(spark, operator):
     assert operator(empty).count() == 0
     odd = spark.createDataFrame([(None, "a b"), (None, None), (4, "c"), (4, "c")], "doc_id long, text string")
     assert sorted(bytes(r.kept) for r in operator(odd).collect()) == [b"", b"a b", b"c", b"c"]
+
+
+def test_rows_without_id_remove_and_lose_no_passage(spark):
+    passage = " ".join(f"w{i}" for i in range(80))
+    rows = spark.createDataFrame([(None, passage), (None, passage), (4, passage), (9, passage)], "doc_id long, text string")
+    found = sorted((str(r.doc_id), r.n_removed) for r in remove_earlier_passages(rows).collect())
+    assert found == [("4", 0), ("9", 80), ("None", 0), ("None", 0)]
