@@ -77,7 +77,8 @@ def fold_anova_scores(by_fold: DataFrame, folds: DataFrame, within: tuple[str, .
     others = F.filter(F.array(*[F.lit(f) for f in fold_ids]), lambda f: f != F.col("fold"))
     sizes = (class_sizes_of(folds, keys).select(*within, F.explode(others).alias("fold"), "class", "n_class")
              .groupBy(*keys, "class").agg(F.sum("n_class").alias("n_class")))
-    outside = outside or outside_moments(by_fold, fold_ids, within)
+    # Written first: the scores use each moment many times, and would repeat its expressions.
+    outside = outside or outside_moments(by_fold, fold_ids, within).checkpoint()
     return scores_of_moments(with_zeros(outside, sizes, keys), sizes, keys)
 
 
