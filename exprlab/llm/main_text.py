@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -31,8 +32,11 @@ from exprlab.llm.boosting import BoostedTrees, fit_boosted_trees
 TRAINING_PAGES = 700
 PAGES_AT_ONCE = 100
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<", re.S)
-ATTRIBUTE = re.compile(r"([\w:-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+# A comment or tag that never ends goes on to the end of the page. No character is read again for a later
+# match, so the time needed grows with the length of the page.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+                   r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|\Z)|<", re.S)
+ATTRIBUTE = re.compile(r"(?<![\w:-])([\w:-]++)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++))")
 WORD = re.compile(r"[a-z]+")
 
 # Elements whose content is never page text.
@@ -57,6 +61,16 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb
                    "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted",
                    "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social",
                    "sponsor", "sponsored", "subscribe", "tags", "toolbar", "widget", "copyright", "legal", "modal"}
+# Names such as no-sidebar, tag-social or comments-closed tell of a page's state or subject, not what an element is.
+STATE_STARTS = {"has", "no", "not", "with", "without", "is", "single", "tag", "category", "type", "format", "status"}
+STATE_ENDS = {"open", "closed", "enabled", "disabled", "active", "inactive", "on", "off"}
+
+
+def name_words(names: str) -> frozenset:
+    """The words in the names of an element that may say what it is."""
+    parts = [WORD.findall(name) for name in names.lower().split()]
+    return frozenset(word for words in parts if words and (
+        len(words) == 1 or (words[0] not in STATE_STARTS and words[-1] not in STATE_ENDS)) for word in words)
 
 
 @dataclass
@@ -77,42 +91,68 @@ def read_tree(page: str) -> Node:
     Text that stands directly in the body forms paragraphs of its own.
     """
     root = Node("html")
-    at, node, link, pos, end = root, None, False, 0, len(page)
+    at, link, pos, end = root, False, 0, len(page)
+    opened: Counter = Counter()  # open elements of each tag, so that a stray end tag needs no search
+
+    def leave(last: Node) -> Node:
+        """Close all elements from the current one up to ``last``."""
+        node = at
+        while node is not last:
+            opened[node.tag] -= 1
+            node = node.parent
+        opened[last.tag] -= 1
+        return last.parent
+
+    def enter(node: Node) -> Node:
+        node.parent.children.append(node)
+        opened[node.tag] += 1
+        return node
+
+    def innermost(tag: str) -> Node:
+        node = at
+        while node.tag != tag:
+            node = node.parent
+        return node
+
+    def add_text(text: str) -> Node:
+        """Add text to the current element, or to a new paragraph if it stands in no block."""
+        node = at
+        if (node is root or node.tag == "head") and text.strip():
+            node = enter(Node("p", parent=root if node is root else leave(node)))
+        node.children.append(text)
+        node.text += len(text)
+        node.links += len(text) * link
+        return node
+
     while pos < end:
         found = TOKEN.search(page, pos)
         stop = found.start() if found else end
         if stop > pos:
-            at = _add_text(at, page[pos:stop], link)
+            at = add_text(page[pos:stop])
         if not found:
             break
         pos = found.end()
         tag = found[2]
         if tag is None:
             if found[0] == "<":
-                at = _add_text(at, "<", link)
+                at = add_text("<")
             continue
         tag = tag.lower()
         if found[1]:
             if tag == "a":
                 link = False
-            elif tag in BLOCKS:
-                node = at
-                while node is not root and node.tag != tag:
-                    node = node.parent
-                if node is not root:
-                    at, link = node.parent, False
+            elif opened[tag]:
+                at, link = leave(innermost(tag)), False
             continue
         if tag == "body":
-            node = at
-            while node is not root and node.tag != "head":
-                node = node.parent
-            at = node.parent or at
+            if opened["head"]:
+                at = leave(innermost("head"))
         elif at.tag == "head" and tag not in HEAD_PARTS:
-            at = at.parent
+            at = leave(at)
         if tag == "a":
             link = True
         if tag == "br":
-            at = _add_text(at, " ", link)
+            at = add_text(" ")
         if tag in VOID or tag not in BLOCKS or tag in ("html", "body"):
             continue
         if tag in RAW:
@@ -120,32 +160,16 @@ def read_tree(page: str) -> Node:
             pos = close.end() if close else end
             continue
         if at.tag == "p":
-            at = at.parent
+            at = leave(at)
         elif at.tag in CLOSES.get(tag, ()):
             while at.tag in CLOSES[tag]:
-                at = at.parent
+                at = leave(at)
         given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(found[3])} if found[3] else {}
-        named = " ".join(given.get(k, "") for k in ("class", "id", "role", "aria-label")).lower()
-        node = Node(tag, frozenset(WORD.findall(named)), at, {"1": True, "0": False}.get(given.get("data-keep")))
-        at.children.append(node)
-        at, link = node, False
+        named = " ".join(given.get(k, "") for k in ("class", "id", "role", "aria-label"))
+        at, link = enter(Node(tag, name_words(named), at, {"1": True, "0": False}.get(given.get("data-keep")))), False
     return root
 
 
-def _add_text(node: Node, text: str, link: bool) -> Node:
-    """Add text to a node, or to a new paragraph if it stands in no block; returns the node that has it."""
-    if (node.parent is None or node.tag == "head") and text.strip():
-        up = node.parent or node
-        node = Node("p", parent=up)
-        up.children.append(node)
-    node.children.append(text)
-    size = len(text)
-    if size:
-        node.text += size
-        node.links += size * link
-    return node
-
-
 def _listed(root: Node) -> list[Node]:
     """Nodes in page order without hidden subtrees, with subtree totals filled in."""
     order, waiting = [], [root]
@@ -162,7 +186,7 @@ def _listed(root: Node) -> list[Node]:
 
 def node_features(nodes: list[Node]) -> np.ndarray:
     """One row of features per node of a page, as listed."""
-    rows = np.zeros((len(nodes), len(KINDS) + 15))
+    rows = np.zeros((len(nodes), len(KINDS) + 16))
     depth: dict[int, tuple[int, bool, bool]] = {}
     whole = max(nodes[0].text, 1)
     before = 0
@@ -180,7 +204,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         rows[i, len(KINDS):] = (
             level, log1p(node.text), log1p(node.text / node.blocks), node.links / max(node.text, 1),
             node.text / whole, before / whole, log1p(node.blocks),
-            bool(node.words & CONTENT_WORDS), bool(node.words & FURNITURE_WORDS), inside, outside,
+            bool(node.words & CONTENT_WORDS), bool(node.words & FURNITURE_WORDS), inside, outside, inside and not outside,
             log1p(len(near.children)), near.links / max(near.text, 1), log1p(near.text / near.blocks),
             node.text / max(near.text, 1))
         if not any(isinstance(c, Node) for c in node.children):
@@ -226,7 +250,9 @@ def kept_text(root: Node, kept: set[int]) -> str:
             waiting.extend(c for c in reversed(part.children)
                            if (isinstance(c, Node) and id(c) in kept) or (own and isinstance(c, str)))
     close()
-    return "\n\n".join(blocks)
+    text = "\n\n".join(blocks)
+    # Stray signs alone are no article.
+    return text if any(map(str.isalnum, text)) else ""
 
 
 def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
@@ -257,10 +283,17 @@ def training_page(chance: random.Random) -> str:
         return "".join(element("p", keep, words(1, longest) + chance.choice(["", "", f' <a href="#">{words(1, 3)}</a>']))
                        for _ in range(chance.randint(low, high)))
 
-    def furniture(tags: list[str], names: list[str]) -> str:
+    def container(tag: str, inner: str, names: list[str], share: float) -> str:
+        """An element around main text; some have a name that is common for furniture too."""
+        named = [chance.choice(names)] * (chance.random() < share)
+        if chance.random() < 0.15:
+            named.append(chance.choice(["header", "tags", "sidebar", "comments", "social", "notice", "widget", "search"]))
+        return element(tag, 1, inner, " ".join(named))
+
+    def furniture(tags: list[str], names: list[str], inside: bool = False) -> str:
         tag = chance.choice([*tags, "div", "section"])
         named = chance.choice(names) if tag in ("div", "section") or chance.random() < 0.4 else ""
-        if chance.random() < 0.25:
+        if not inside and chance.random() < 0.25:
             # Names tell nothing here; a list of links shows what it is by itself.
             return element(chance.choice(["div", "section"]), 0, links(chance.randint(3, 12)), chance.choice(["", "c1", "box"]))
         inner = chance.choice([lambda: links(chance.randint(2, 12)), lambda: words(2, 25),
@@ -273,16 +306,25 @@ def training_page(chance: random.Random) -> str:
                        + "".join(one() for _ in range(chance.randint(1, 8))), chance.choice(["comments", "replies", "disqus"]))
 
     inner = [element("h1", 1, words(1, 12))] if chance.random() < 0.85 else []
+    if inner and chance.random() < 0.3:
+        # The article's own header.
+        inner = [element("header", 1, inner[0] + paragraphs(1, 0, 1, 12), chance.choice(["", "header", "entry-header", "post-header"]))]
     for _ in range(chance.choice([0, 1, 2, 3, 5, 9, 15])):
         inner.append(chance.choice([lambda: paragraphs(1, 1, 4, 120), lambda: paragraphs(1, 1, 3, 12),
                                     lambda: element("h2", 1, words(1, 8)),
                                     lambda: element("ul", 1, "".join(element("li", 1, words(1, 20)) for _ in range(3))),
                                     lambda: element("blockquote", 1, words(5, 40))])())
     inner = inner or [paragraphs(1, 1, 1, 40)]
+    if chance.random() < 0.3:
+        # Sources and further links that belong to the text.
+        listed = "".join(element("li", 1, f'<a href="#">{words(1, 12)}</a>' + chance.choice(["", " " + words(1, 6)]))
+                         for _ in range(chance.randint(1, 12)))
+        inner.insert(chance.randint(1, len(inner)), element("h2", 1, words(1, 3)) * chance.randint(0, 1)
+                     + element(chance.choice(["ul", "ol"]), 1, listed))
     # Furniture also stands inside articles.
     for names in (["ad", "advert", "sponsored"], ["share", "social"], ["related", "newsletter", "promo"]):
         if chance.random() < 0.2:
-            inner.insert(chance.randint(0, len(inner)), furniture(["aside"], names))
+            inner.insert(chance.randint(0, len(inner)), furniture(["aside"], names, inside=True))
     if chance.random() < 0.1:
         inner.append(comments())
     body = "".join(inner)
@@ -290,10 +332,9 @@ def training_page(chance: random.Random) -> str:
     # Some pages have their text directly in the body.
     bare = chance.random() < 0.15
     if not bare:
-        body = element(tag, 1, body, chance.choice(["post", "content", "entry", "article", "story"])
-                       if (tag in ("div", "section") and chance.random() < 0.7) or chance.random() < 0.3 else "")
+        body = container(tag, body, ["post", "content", "entry", "article", "story"], 0.8 if tag in ("div", "section") else 0.3)
     if not bare and chance.random() < 0.4:
-        body = element(chance.choice(["main", "div"]), 1, body, chance.choice(["content", "main", "page", "wrapper"]))
+        body = container(chance.choice(["main", "div"]), body, ["content", "main", "page", "wrapper"], 1)
     top = [furniture(["nav", "nav", "header"], ["menu", "nav", "navbar", "header", "breadcrumbs"])
            for _ in range(chance.randint(0, 2))]
     top += [furniture(["aside"], ["ad", "banner", "cookie", "consent", "notice", "popup", "login", "search"])
@@ -326,7 +367,7 @@ def training_nodes(pages: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def fit_page_model(pages: int = TRAINING_PAGES, seed: int = 7) -> BoostedTrees:
-    return fit_boosted_trees(*training_nodes(pages, seed), trees=50, depth=5)
+    return fit_boosted_trees(*training_nodes(pages, seed), trees=70, depth=5)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from exprlab.llm.boosting import fit_boosted_trees
@@ -44,6 +46,21 @@ def test_text_is_found_wherever_it_stands(page, text):
     assert main_texts([page], fit_page_model()) == ["\n\n".join(text)]
 
 
+@pytest.mark.parametrize("name", ["post has-comments", "post comment-open", "post single-tags", "no-sidebar",
+                                  "page has-header", "hentry tag-social category-news"])
+def test_names_of_a_state_do_not_hide_an_article(name):
+    article = ARTICLE.replace("<article>", f'<article class="{name}">')
+    assert main_texts([f"<body>{MENU}{article}<footer>Site</footer>"], fit_page_model()) == ["\n\n".join(["High water", *LONG])]
+
+
+def test_an_article_keeps_its_header_and_sources():
+    side = '<div class="sidebar"><ul><li><a href=3>Old news</a></ul></div>'
+    article = (f'<article><header class="entry-header"><h1>High water</h1></header><p>{LONG[0]}</p><p>{LONG[1]}</p>'
+               "<h2>Sources</h2><ul><li><a href=1>City report on the flood</a><li><a href=2>Weather service</a></ul></article>")
+    assert main_texts([f'<body>{MENU}<div class="has-sidebar">{article}{side}</div>'], fit_page_model()) == ["\n\n".join(
+        ["High water", *LONG, "Sources", "City report on the flood", "Weather service"])]
+
+
 def test_held_out_pages():
     rows, keep = training_nodes(200, seed=1234)
     assert ((fit_page_model().log_odds(rows) > 0) == keep).mean() > 0.98
@@ -58,9 +75,14 @@ def test_choices_do_not_contradict():
     assert kept == {id(root), id(first), id(first.children[0])}
 
 
-@pytest.mark.parametrize("page", ["<p>" * 5000 + "x", "<div>" * 3000 + "x" + "</p>" * 10, "<a href='" + "x" * 100_000, "<p " * 20_000])
-def test_broken_pages_end(page):
-    assert isinstance(main_texts([page], fit_page_model())[0], str)
+# Made-up broken pages: tags, quotes, comments and elements that are never closed, and end tags of nothing.
+@pytest.mark.parametrize("part", ["x<b ", "<!x", "<a b='\">", "<p>", "<p x", "</p>", "<script>", "</script "])
+def test_time_grows_with_the_length_of_broken_pages(part):
+    model = fit_page_model()
+    for page in (part * (80_000 // len(part)), "<div>" * 8000 + part * 8000, "<a href='" + part * 8000):
+        start = time.process_time()
+        assert isinstance(main_texts([page], model)[0], str)
+        assert time.process_time() - start < 3
 
 
 def test_odd_tables(spark):
