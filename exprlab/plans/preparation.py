@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from exprlab.operators import prepare, sampling
 from exprlab.plans.study import study
 from exprlab.session import new_run_folder, mark_complete
-from exprlab.sources import metadata, quant as quant_src
+from exprlab.sources import metadata, quant as quant_src, text
 from exprlab.sources.wide import matrix_cells as wide_matrix_cells
 
 
@@ -37,6 +37,39 @@ def quant_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def matrix_export(spark: SparkSession, data_dir: str, cells_per_file: int = 50_000_000) -> DataFrame:
+    """Write the matrix as tab-separated and the labels as comma-separated text, and
+    return the matrix as read back: one row per gene with a value per sample.
+
+    Genes are dealt over as many files as the matrix needs; each has the full
+    header, so that it can be read by itself. A small matrix is one file.
+    """
+    s = study(spark, data_dir)
+    folder = new_run_folder(spark, "matrix_export")
+    genes = s.matrix.select("gene_id").distinct().count()
+    files = -(-genes * s.n_samples // cells_per_file) or 1
+    columns = s.universe.select(F.explode(F.sequence(F.lit(0), F.lit(files - 1))).alias("file"), "sample_id",
+                                F.lit(True).alias("corner"))
+    cells = s.matrix.select(F.pmod(F.hash("gene_id"), F.lit(files)).alias("file"), "sample_id", "gene_id", "value")
+    text.write_lines(text.matrix_lines(cells, columns), f"{folder}/matrix")
+    batches = s.table("samples", ["sample_id", "batch"]).groupBy("sample_id").agg(F.min("batch").alias("batch"))
+    (s.labels.join(batches, "sample_id").select("sample_id", "batch", "label")
+     .write.option("header", True).csv(f"{folder}/labels"))
+    found = text.read_matrix_files(spark, f"{folder}/matrix")
+    found.rejects().write.parquet(f"{folder}/rejects")
+    return found.rows().select("gene_id", "vals")
+
+
+def import_matrix_files(spark: SparkSession, path: str) -> DataFrame:
+    """One sparse matrix (sample_id, gene_id, value) from a folder of text files with their own samples.
+
+    Damaged lines are written as a table, with their file.
+    """
+    files = text.read_matrix_files(spark, path)
+    files.rejects().write.parquet(new_run_folder(spark, "matrix_import_rejects"))
+    return text.matrix_from_cells(files.cells())
+
+
 def sample_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return study(spark, data_dir).universe
 

@@ -152,6 +152,35 @@ def test_text_matrix_rejects_duplicate_samples(spark):
         text.read_matrix(spark, path)
 
 
+def test_folder_of_text_matrices(spark):
+    # Made-up files: other samples and orders, with and without a corner cell, a repeated header, damaged lines.
+    folder = tempfile.mkdtemp(prefix="tsv-")
+    files = {"a": ["|S1|S2", "g1|1|2", "g2|NA|0", "g1|1", "g3|1|2|3"], "b": ["S4|S3", "g2|5|6", "S4|S3", "g9|7", "g1|0|8"],
+             "c": ["key|S5", '"g|""4"""|1.5', "g2|"], "d": ["S6", "g1|3", "g1"], "e": []}
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines))
+    found = text.read_matrix_files(spark, folder, sep="|")
+    cells = {(r.sample_id, r.gene_id): r.value for r in found.cells().collect()}
+    assert cells == {("S1", "g1"): 1, ("S2", "g1"): 2, ("S1", "g2"): None, ("S2", "g2"): 0, ("S4", "g2"): 5, ("S3", "g2"): 6,
+                     ("S4", "g1"): 0, ("S3", "g1"): 8, ("S5", 'g|"4"'): 1.5, ("S5", "g2"): None, ("S6", "g1"): 3}
+    rejects = [(os.path.basename(r.file), r.line, r.expected, r.found) for r in found.rejects().collect()]
+    assert sorted(rejects) == [("a", "g1|1", 3, 2), ("a", "g3|1|2|3", 3, 4), ("b", "g9|7", 3, 2), ("d", "g1", 2, 1)]
+    with pytest.raises(Exception, match="expected"):
+        text.read_matrix(spark, folder, sep="|")[0].collect()
+
+
+def test_written_matrices_read_back(spark):
+    path = tempfile.mkdtemp(prefix="tsv-") + "/matrix"
+    keys = ['g"1"', "g\t2", " g3\r", "é[<>]\\"]
+    cells = spark.createDataFrame([("x", "B", k, 0.1 + i) for i, k in enumerate(keys)] + [("x", "D", keys[0], None), ("y", "A", "g", 1e-300)],
+                                  "file string, sample_id string, gene_id string, value double")
+    columns = spark.createDataFrame([("x", s, True) for s in "DABC"] + [("y", "A", False)], "file string, sample_id string, corner boolean")
+    text.write_lines(text.matrix_lines(cells, columns), path)
+    found = {r.gene_id: r.vals for r in text.read_matrix_files(spark, path).rows().collect()}
+    assert found == {**{k: [0, 0.1 + i, 0, 0] for i, k in enumerate(keys)}, keys[0]: [0, 0.1, 0, None], "g": [1e-300]}
+
+
 def test_metadata_reader(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "meta.csv")
