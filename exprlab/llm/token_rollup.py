@@ -7,15 +7,16 @@ small table of signed sums to the store and never reads earlier documents.
 
 A batch may be committed again after a failure. Every commit writes its sums
 under a new attempt number and, once they are written, names that attempt in the
-list of commits. Readers take one listed attempt for each batch, so a
-half-written or repeated commit changes nothing.
+list of commits. The first listed attempt of a batch counts, so a half-written
+or repeated commit changes nothing, even if it brings other rows.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlab.llm.token_ids import word_ids
-from exprlab.session import new_run_folder
+from exprlab.session import new_run_folder, path_exists
 
 KEYS = ["source", "lang", "tokenizer_version"]
 SUMS = ["documents", "tokens", "characters"]
+COMMITS = "batch_id string, attempt string, committed_at long"
 
 
 def signed_counts(changes: DataFrame, tokenizer_file: str, version: str) -> DataFrame:
@@ -56,18 +58,22 @@ def signed_counts(changes: DataFrame, tokenizer_file: str, version: str) -> Data
 
 
 def commit_batch(store: str, batch_id: str, counts: DataFrame) -> None:
-    """Add a batch's signed sums to the store; committing it again has no effect."""
+    """Add a batch's signed sums to the store; committing it again has no effect and counts nothing."""
+    spark, commits = counts.sparkSession, f"{store}/commits"
+    if path_exists(spark, commits) and spark.read.schema(COMMITS).parquet(commits).where(F.col("batch_id") == batch_id).first():
+        return
     attempt = uuid.uuid4().hex
     counts.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{store}/sums")
     # Only now, with all sums written, does the attempt count.
-    (counts.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id string, attempt string")
-     .coalesce(1).write.mode("append").parquet(f"{store}/commits"))
+    (spark.createDataFrame([(batch_id, attempt, time.time_ns())], COMMITS)
+     .coalesce(1).write.mode("append").parquet(commits))
 
 
 def committed_sums(spark: SparkSession, store: str) -> DataFrame:
     """The signed sums of every committed batch, each batch once."""
-    attempts = (spark.read.parquet(f"{store}/commits")
-                .groupBy("batch_id").agg(F.min("attempt").alias("attempt")))
+    # Two commits of a batch may have run at the same time.
+    attempts = (spark.read.schema(COMMITS).parquet(f"{store}/commits")
+                .groupBy("batch_id").agg(F.min(F.struct("committed_at", "attempt"))["attempt"].alias("attempt")))
     return spark.read.parquet(f"{store}/sums").join(attempts, "attempt").drop("attempt")
 
 
@@ -77,10 +83,10 @@ def current_totals(spark: SparkSession, store: str) -> DataFrame:
             .where("documents <> 0 or tokens <> 0"))
 
 
-def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert every document into a new store and read the totals back."""
+def totals_after(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Totals of a new store after all ``batches`` (batch_id, changes) in turn."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     store = new_run_folder(spark, "token_totals")
-    commit_batch(store, "documents", signed_counts(docs.withColumn("sign", F.lit(1)), path, "word_bpe_49k"))
+    for batch_id, changes in batches:
+        commit_batch(store, batch_id, signed_counts(changes, path, "word_bpe_49k"))
     return current_totals(spark, store)

@@ -78,7 +78,7 @@ def test_rollup_follows_changes_once(spark, tmp_path):
     # A revision of "three", a delete and a new version of the tokenizer.
     second = spark.createDataFrame([("a", "en", "three", -1, ""), ("a", "en", "three four five", 1, ""),
                                     (None, None, None, -1, ""), ("b", "de", "zwei", None, "")], schema)
-    for batch, rows in (("1", first), ("2", second), ("2", second), ("1", first), ("3", first.limit(0))):
+    for batch, rows in (("1", first), ("2", second), ("2", second), ("1", second), ("2", first), ("3", first.limit(0))):
         commit_batch(store, batch, signed_counts(rows, TOKENIZER, "v1"))
     # An attempt that wrote its sums and then failed.
     signed_counts(first, TOKENIZER, "v1").withColumn("attempt", F.lit("lost")).write.mode("append").parquet(f"{store}/sums")
