@@ -9,6 +9,8 @@ columns; the last returns the packed pieces.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +22,23 @@ from exprlab.llm.repeated_strings import remove_repeated_strings
 from exprlab.session import new_run_folder
 
 
+def keeps_columns(stage: Callable) -> Callable:
+    """Let further columns pass through a stage under names that none of its own columns has."""
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "n_chars") else f"passed_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), data_dir).toDF(*docs.columns)
+    return renamed
+
+
+@keeps_columns
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return judge_documents(docs, labels, docs.columns).where("kept").select(*docs.columns)
 
 
+@keeps_columns
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group (five-word shingles, 80 % similarity): that of the smallest doc_id.
 
@@ -43,6 +56,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
+@keeps_columns
 def unrepeated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the strings that stand anywhere else; characters cut in half go too."""
     others = [c for c in docs.columns if c not in ("text", "n_chars")]

@@ -20,6 +20,18 @@ def test_one_copy_stays_whatever_the_ids(spark):
     assert sorted(r.text for r in left.collect()) == sorted([a, b, c, d])
 
 
+def test_further_columns_pass_through(spark, tmp_path):
+    names = ["n_words", "log_odds", "kept", "base_failed", "row", "n_bytes", "component_id"]
+    text = [made_up_text(n) for n in (0, 100)]
+    docs = spark.createDataFrame([(i, t, len(t), *(f"{n} {i}" for n in names)) for i, t in enumerate(text)],
+                                 "doc_id long, text string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        left = stage(spark, left, str(tmp_path))
+    assert left.columns == docs.columns and sorted(left.collect()) == sorted(docs.collect())
+
+
 def test_a_corpus_given_twice_leaves_once(spark, tmp_path):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{data}/documents.parquet")
