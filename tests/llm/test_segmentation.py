@@ -31,8 +31,7 @@ def all_segmentations(lattice, text: str) -> dict[tuple, float]:
 def test_samples_follow_the_lattice(lattice):
     shares, draws = all_segmentations(lattice, "at the"), 8000
     first, estimate = Counter(), defaultdict(float)
-    for i in range(draws):
-        samples = lattice.sample("at the", 3, str(i))
+    for samples in lattice.sample(["at the"] * draws, 3, [str(i) for i in range(draws)]):
         assert len({tuple(ids) for ids, _, _ in samples}) == 3
         first[tuple(samples[0][0])] += 1
         for ids, chance, inclusion in samples:
@@ -45,12 +44,36 @@ def test_samples_follow_the_lattice(lattice):
 
 
 def test_few_segmentations_are_all_given(lattice):
-    assert [(s[1], s[2]) for s in lattice.sample("", 3, "k")] == [(0.0, 1.0)]
+    assert [(s[1], s[2]) for s in lattice.sample([""], 3, ["k"])[0]] == [(0.0, 1.0)]
     shares = all_segmentations(lattice, "ab")
-    samples = lattice.sample("ab", len(shares) + 5, "k")
+    samples = lattice.sample(["ab"], len(shares) + 5, ["k"])[0]
     assert {tuple(ids) for ids, _, _ in samples} == set(shares) and all(s[2] == 1 for s in samples)
 
 
+def test_samples_of_characters_without_pieces(lattice):
+    # Line feeds and rare characters stand as bytes; their ids follow the pieces around them.
+    texts = ["a\nb", "\n", "𒀀 at 𒀀\n", "漢字" * 100 + " at\n"]
+    for text, samples in zip(texts, lattice.sample(texts, 3, ["k"] * 4)):
+        assert samples and all(lattice.model.decode(ids.tolist()) == text for ids, _, _ in samples)
+        assert len({tuple(ids) for ids, _, _ in samples}) == len(samples)
+
+
+def test_samples_do_not_depend_on_the_texts_beside_them(lattice):
+    texts = ["at the other end", "x" * 70 + " the", "", "an understanding"]
+    together = lattice.sample(texts, 3, list("abcd"))
+    for text, key, found in zip(texts, "abcd", together):
+        alone = PieceLattice(MODEL).sample([text], 3, [key])[0]
+        assert [(ids.tolist(), chance, inclusion) for ids, chance, inclusion in alone] == [
+            (ids.tolist(), chance, inclusion) for ids, chance, inclusion in found]
+
+
+def test_tables_without_texts(spark):
+    empty = spark.createDataFrame([], "id long, text string")
+    assert sample_segmentations(empty, ["id"], MODEL).count() == 0
+    nulls = spark.createDataFrame([(1, None), (None, None)], "id long, text string")
+    assert [(r["sample"], r.ids, r.restored) for r in sample_segmentations(nulls, ["id"], MODEL).collect()] == [(1, [], True)] * 2
+
+
 def test_texts_decode_unchanged_and_draws_repeat(spark):
     texts = ["Hello  world\n", "", "naïve 漢字 🙂\t x", None, "word " * 20000]
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*texts, *texts])], "id long, text string, ids string")
