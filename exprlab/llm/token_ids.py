@@ -4,6 +4,9 @@ The tokenizers used here lower-case a text, split it at white space and between
 letters and other signs, and never merge across a split. So the ids of a text
 are the ids of its space-separated words in a row. Each worker keeps the ids of
 the words it has met; a repeated word costs one dictionary lookup.
+
+A control string inside a text, such as an end-of-text mark, becomes its control id,
+as the tokenizer's own call has it. Escape such strings first where that matters.
 """
 
 from __future__ import annotations
@@ -28,7 +31,6 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.parts: dict[str, bytes] = {"": b""}
         # The model reads each byte as one printable character.

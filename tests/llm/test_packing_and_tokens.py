@@ -15,13 +15,12 @@ from exprlab.llm.token_rollup import commit_batch, current_totals, signed_counts
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up: contractions, several alphabets, rare white space, control strings and combining marks.
 TEXTS = [None, "", " ", "It's  the\nÉCOLE's 12345 déjà-vu!!", "a b c\x1cd ́e é", "<|endoftext|> x",
+         "a<|endoftext|>b\n<|startoftext|><|ENDOFTEXT|>",
          "ΣΑΣ İI ǅ ﬁ 漢字 🙂🙂", "word " * 9000, "x" * 5000, "\t\ttab\r\nend "]
 
 
 def plain_ids(text: str | None) -> list[int]:
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(TOKENIZER).encode(text or "", add_special_tokens=False).ids
 
 
 def test_word_ids_equal_the_ids_of_whole_texts():
