@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exprlab.sources import quant as quant_src, text, wide
+from exprlab.streaming import store as store_module
 from exprlab.streaming.quant_stream import QUANT_SCHEMA, start_quant_stream
 from exprlab.streaming.store import STATE_SCHEMA, MatrixStore
 
@@ -95,6 +96,22 @@ def test_store_rewrites_only_touched_buckets(spark):
         store.merge(batch([row(7, 5)]), runs, 1)
 
 
+def test_store_leaves_full_files_as_they_are(spark, tables, monkeypatch):
+    quant, runs = tables
+    monkeypatch.setattr(store_module, "FULL_FILE_BYTES", 1)
+    store = MatrixStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = quant.collect()
+    versions = [store.merge(spark.createDataFrame(rows[part::3], quant.schema), runs, n)
+                for n, part in enumerate((2, 1, 0, 2))]
+    # Every file counts as full here, so all merges leave those before them in place.
+    assert all(any(n.startswith("bucket=") for n in os.listdir(f"{v}/rows")) for v in versions)
+    assert sorted(store.matrix().collect()) == sorted(quant_src.quant_matrix(quant, runs).collect())
+    # The runs as they stand at the last merge decide, for rows in old files too.
+    failed = runs.withColumn("qc_pass", F.lit(False))
+    store.merge(spark.createDataFrame(rows[:1], quant.schema), failed, 9)
+    assert store.matrix().collect() == []
+
+
 def test_stream_continues_after_a_stop(spark, tables):
     quant, runs = tables
     folder = tempfile.mkdtemp(prefix="stream-")
