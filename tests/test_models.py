@@ -42,6 +42,35 @@ def test_planted_gene_ranks_first(vectors):
     assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
+def counted(spark, vectors):
+    """The vectors, and a counter of how often one of them was computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(sample_id):
+        seen.add(1)
+        return sample_id
+    return vectors.withColumn("sample_id", F.udf(count, "string").asNondeterministic()("sample_id")), seen
+
+
+def test_fit_computes_its_rows_once(spark, vectors):
+    rows, seen = counted(spark, vectors)
+    pipeline = models.study_pipeline("forest", 25, {"numTrees": 5}, NAMES)
+    model = models.fit(pipeline, rows)
+    assert seen.value <= 2 * N_SAMPLES  # once to measure them, once to lay them out
+    plain = pipeline.fit(models.fit_rows(vectors))
+    assert sorted(models.score(model, vectors).collect()) == sorted(models.score(plain, vectors).collect())
+
+
+def test_folds_and_percentiles_share_their_rows(spark, vectors):
+    folds = sampling.stratified_folds(vectors.select("sample_id", "class"))
+    selectors = tuning._fold_selectors(vectors, folds, [25, 50], NAMES)
+    rows, seen = counted(spark, vectors)
+    prepared = tuning.prepare_folds(rows, folds, list(range(5)), [25, 50], selectors, 0, "balanced")
+    assert all(d.train.count() + d.valid.count() == N_SAMPLES for d in prepared.values())
+    tuning.release(prepared)
+    assert seen.value == N_SAMPLES
+
+
 def test_reloaded_pipeline_predicts_the_same(vectors):
     model = models.study_pipeline("forest", 50, {"numTrees": 10}, NAMES).fit(models.fit_rows(vectors))
     path = tempfile.mkdtemp(prefix="model-") + "/m"
