@@ -47,7 +47,7 @@ def _classes(s: StudyData) -> list[int]:
 
 
 def fit_pipeline(s: StudyData, kind: str, params: dict, rows: DataFrame):
-    return tuning.pipeline_for(kind, params, s.feature_names).fit(models.fit_rows(rows))
+    return models.fit(tuning.pipeline_for(kind, params, s.feature_names), rows)
 
 
 def _holdout_scores(s: StudyData, kind: str, params: dict) -> DataFrame:
