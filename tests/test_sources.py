@@ -67,6 +67,15 @@ def test_rejects_cover_every_unused_row(tables):
     assert len(rej) == 6
 
 
+def test_rows_of_a_task_do_not_grow_with_the_table(spark, tables, monkeypatch):
+    quant, runs = tables
+    # As text, since NaN does not equal itself.
+    expected = sorted(map(str, quant_src.quant_rejects(quant, runs).collect()))
+    monkeypatch.setattr(quant_src, "ROWS_PER_TASK", 2)
+    assert quant_src.by_cell(quant).rdd.getNumPartitions() == -(-quant.count() // 2)
+    assert sorted(map(str, quant_src.quant_rejects(quant, runs).collect())) == expected
+
+
 def test_store_is_order_independent(spark, tables):
     quant, runs = tables
     expected = sorted(quant_src.quant_matrix(quant, runs).collect())
