@@ -121,6 +121,21 @@ def test_store_leaves_full_files_as_they_are(spark, tables, monkeypatch):
     assert store.matrix().collect() == []
 
 
+def test_appended_batches_are_merged_together(spark, tables, monkeypatch):
+    quant, runs = tables
+    monkeypatch.setattr(store_module, "MOST_WAITING", 3)
+    store = MatrixStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = quant.collect()
+    merged = []
+    for n in range(6):
+        seen = rows[:2 * n + 2]
+        version = store.append(spark.createDataFrame(rows[2 * n:2 * n + 2], quant.schema), runs, n)
+        merged.append(any(f.startswith("bucket=") for f in os.listdir(f"{version}/rows")))
+        expected = quant_src.quant_matrix(spark.createDataFrame(seen, quant.schema), runs)
+        assert sorted(store.matrix().collect()) == sorted(expected.collect())
+    assert merged == [False, False, False, True, False, False]
+
+
 def test_stream_continues_after_a_stop(spark, tables):
     quant, runs = tables
     folder = tempfile.mkdtemp(prefix="stream-")
