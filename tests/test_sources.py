@@ -76,6 +76,15 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, tables, monkeypatch):
     assert sorted(map(str, quant_src.quant_rejects(quant, runs).collect())) == expected
 
 
+def test_latest_loads_are_compared_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    quant, runs = tables
+    expected = sorted(map(str, quant_src.chosen_rows(quant, runs).collect()))
+    monkeypatch.setattr(quant_src, "ROWS_PER_TASK", 2)
+    chosen = quant_src.chosen_rows(quant, runs)
+    assert chosen.rdd.getNumPartitions() == -(-quant.count() // 2)
+    assert sorted(map(str, chosen.collect())) == expected
+
+
 def test_store_is_order_independent(spark, tables):
     quant, runs = tables
     expected = sorted(quant_src.quant_matrix(quant, runs).collect())
