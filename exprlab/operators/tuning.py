@@ -131,7 +131,7 @@ def _fold_selectors(vectors: DataFrame, folds: DataFrame, percentiles: list[int]
     folds = folds if "search" in folds.columns else folds.withColumn("search", F.lit(0))
     fold_ids, within = [WHOLE, *sel.fold_ids_of(folds)], ("search",)
     cells = (vectors.select("sample_id", F.posexplode("features").alias("feature_id", "_value")).where("_value <> 0")
-             .join(folds.select("search", "sample_id", "class", "fold"), "sample_id")
+             .join(F.broadcast(folds.select("search", "sample_id", "class", "fold")), "sample_id")
              .withColumn("value", F.when(~F.isnan("_value"), F.col("_value"))))
     by_fold = sel.present_moments(cells, ["search", "fold", "feature_id", "class"]).checkpoint()
     moments = sel.outside_moments(by_fold, fold_ids, within).checkpoint()
@@ -178,7 +178,7 @@ def prepare_folds(vectors: DataFrame, folds: DataFrame, fold_ids: list[int], per
     counts = {(r["fold"], r["class"]): r["n"] for r in
               folds.groupBy("fold", "class").agg(F.count(F.lit(1)).alias("n")).collect()}
     classes = sorted({c for _, c in counts})
-    keyed = (vectors.join(folds.select("sample_id", "fold"), "sample_id", "left")
+    keyed = (vectors.join(F.broadcast(folds.select("sample_id", "fold")), "sample_id", "left")
              .withColumn("fold", F.coalesce("fold", F.lit(WHOLE))))
     # Shuffled once for all folds and percentiles: without a fold's rows, the layout is
     # the one that the other rows have by themselves.
@@ -358,7 +358,7 @@ def grid_search(kind: str, grid: dict, vectors: DataFrame, samples: DataFrame,
     on all of ``samples``. See :func:`evaluate_grid` for searches that stop and go on."""
     cands = candidates(grid)
     folds = sampling.stratified_folds(samples, k, seed).cache()
-    rows = vectors.join(samples.select("sample_id"), "sample_id", "left_semi")
+    rows = vectors.join(F.broadcast(samples.select("sample_id")), "sample_id", "left_semi")
     scores = evaluate_grid(kind, cands, rows, folds, feature_names, parallelism, journal=journal, most_fits=most_fits)
     folds.unpersist()
     best, mean = best_candidate(scores)
@@ -394,7 +394,7 @@ def nested_cv(kind: str, grid: dict, vectors: DataFrame, samples: DataFrame,
     inner_folds = reduce(DataFrame.unionByName, [
         sampling.stratified_folds(outer_folds.filter(F.col("fold") != f), inner, seed, least=1).withColumn("search", F.lit(f))
         for f in sorted(sizes)]).checkpoint()
-    rows = vectors.join(samples.select("sample_id"), "sample_id", "left_semi")
+    rows = vectors.join(F.broadcast(samples.select("sample_id")), "sample_id", "left_semi")
     percentiles = sorted({learner_params(kind, c)[0] for c in cands})
     selectors = _fold_selectors(rows, inner_folds, percentiles, feature_names)
 

@@ -39,7 +39,7 @@ _SEARCHES: dict[tuple, str] = {}
 
 def _split_rows(s: StudyData, split: str) -> DataFrame:
     ids = s.holdout.filter(F.col("split") == split).select("sample_id")
-    return s.model_vectors.join(ids, "sample_id", "left_semi")
+    return s.model_vectors.join(F.broadcast(ids), "sample_id", "left_semi")
 
 
 def _classes(s: StudyData) -> list[int]:
@@ -383,7 +383,7 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, tuned: bool = True) -
     the parameters were tuned on them)."""
     s = study(spark, data_dir)
     params = _saved_params(_saved_model(spark, data_dir, "forest", tuned))
-    keyed = s.model_vectors.join(s.folds.select("sample_id", "fold"), "sample_id")
+    keyed = s.model_vectors.join(F.broadcast(s.folds.select("sample_id", "fold")), "sample_id")
     parts = []
     for f in range(sampling.N_FOLDS):
         model = fit_pipeline(s, "forest", params, keyed.filter(F.col("fold") != f).drop("fold"))

@@ -1,6 +1,7 @@
 """Operators checked against small hand-made inputs with known answers."""
 
 import math
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from exprlab.functions import shapley_kernel
 from exprlab.operators import curves, explain, metrics, prepare, sampling, selection as sel
+from exprlab.plans import modelling
 
 # Ten samples S01..S10 of a made-up expression matrix (zero cells omitted).
 GENES = {
@@ -227,3 +229,22 @@ def test_fold_scores_equal_scores_of_the_other_folds(spark):
             expected[fold, r["feature_id"]] = r["f_score"]
     assert found == pytest.approx(expected, nan_ok=True)
     assert found[0, "separating"] == float("inf") and found[0, "constant"] != found[0, "constant"]
+
+
+def test_cells_and_vectors_stay_where_they_are_when_small_tables_join(spark):
+    cells = spark.createDataFrame([("A", "g1", 3.0), ("A", "g2", 1.0), ("B", "g1", None)],
+                                  "sample_id string, gene_id string, value double")
+    labels = spark.createDataFrame([("A", "case", 1), ("B", "control", 0)], "sample_id string, label string, class int")
+    genes = spark.createDataFrame([("g1", 0)], "feature_id string, feature_pos int")
+    split = spark.createDataFrame([("A", "train"), ("B", "test")], "sample_id string, split string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables whose size Spark does not know.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dataset = prepare.labelled_dataset(prepare.log_cells(cells, genes), labels)
+        arrays = prepare._dense_arrays(dataset, genes, 1)
+        rows = modelling._split_rows(SimpleNamespace(holdout=split, model_vectors=arrays), "train")
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in rows.collect()] == [("A", [2.0])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
