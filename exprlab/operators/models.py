@@ -48,7 +48,9 @@ BOOSTED_DEFAULTS = {"maxIter": 100, "stepSize": 0.3, "maxDepth": 6, "subsampling
 # Histogram memory per training pass; a larger budget grows more tree nodes per
 # pass over the data, so a fit needs fewer Spark jobs.
 TREE_MEMORY_MB = 1024
-CELLS_PER_FIT_PARTITION = 8_000_000  # 64 MB of doubles
+# Each partition sends a histogram of every tree node and gene, whatever rows it has, so
+# a fit takes few large ones.
+CELLS_PER_FIT_PARTITION = 32_000_000  # 256 MB of doubles
 
 
 class _SelectorParams(HasInputCol, HasOutputCol, HasLabelCol):

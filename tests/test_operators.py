@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exprlab.functions import shapley_kernel
-from exprlab.operators import curves, explain, metrics, prepare, sampling, selection as sel
+from exprlab.operators import curves, explain, metrics, models, prepare, sampling, selection as sel
 from exprlab.plans import modelling
 
 # Ten samples S01..S10 of a made-up expression matrix (zero cells omitted).
@@ -248,3 +248,7 @@ def test_cells_and_vectors_stay_where_they_are_when_small_tables_join(spark):
         assert [tuple(r) for r in rows.collect()] == [("A", [2.0])]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_fit_takes_few_partitions():
+    assert [models.fit_partitions(n) for n in (0, 30_000_000, 160_000_000)] == [1, 1, 5]
