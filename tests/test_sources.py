@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from exprlab.operators.quality_control import ranked_loads
 from exprlab.sources import quant as quant_src, text, wide
 from exprlab.streaming import store as store_module
 from exprlab.streaming.quant_stream import QUANT_SCHEMA, start_quant_stream
@@ -76,6 +77,23 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, tables, monkeypatch):
     assert sorted(map(str, quant_src.quant_rejects(quant, runs).collect())) == expected
 
 
+def test_large_tables_are_dealt_without_sorting_whole_inputs():
+    # The last one is too large for that: its tasks would not be bounded.
+    assert [quant_src.cell_partitions(n) for n in (0, 1_000_000, 770_000_000, 2_000_000_000)] == [1, 4, 200, 500]
+
+
+def test_copies_of_a_load_share_its_place(spark):
+    # Made-up loads of one cell: one row twice, an equal load without a value twice, an older one.
+    rows = [("r", "s", "g", tpm, 1, ts(day)) for tpm, day in
+            ((2.0, 2), (2.0, 2), (None, 2), (float("nan"), 2), (9.0, 1))]
+    quant = spark.createDataFrame(rows, "run_id string, sample_id string, gene_id string, tpm double, read_count long, loaded_at timestamp")
+    ranked = ranked_loads(quant)
+    assert [tuple(r) for r in ranked.select("place", "tpm", "n", "winner_tpm").orderBy("place").collect()] == [
+        (1, 2.0, 2, 2.0), (2, None, 2, 2.0), (3, 9.0, 1, 2.0)]
+    # One sort does it all: no table of distinct rows is held beside it.
+    assert "Aggregate" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_loads_are_compared_in_tasks_of_bounded_size(spark, tables, monkeypatch):
     quant, runs = tables
     expected = sorted(map(str, quant_src.chosen_rows(quant, runs).collect()))
