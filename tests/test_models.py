@@ -61,6 +61,15 @@ def test_fit_computes_its_rows_once(spark, vectors):
     assert sorted(models.score(model, vectors).collect()) == sorted(models.score(plain, vectors).collect())
 
 
+def test_only_selected_genes_are_laid_out_for_a_learner(spark, vectors, monkeypatch):
+    pipeline = models.study_pipeline("forest", 25, {"numTrees": 5}, NAMES)
+    in_one = sorted(models.score(models.fit(pipeline, vectors), vectors).collect())
+    # Room for a quarter of the genes: the learner still gets one partition.
+    monkeypatch.setattr(models, "CELLS_PER_FIT_PARTITION", N_SAMPLES * N_GENES // 4)
+    assert models.fit_partitions(N_SAMPLES * N_GENES) > 1
+    assert sorted(models.score(models.fit(pipeline, vectors.repartition(3)), vectors).collect()) == in_one
+
+
 def test_folds_and_percentiles_share_their_rows(spark, vectors):
     folds = sampling.stratified_folds(vectors.select("sample_id", "class"))
     selectors = tuning._fold_selectors(vectors, folds, [25, 50], NAMES)
