@@ -250,5 +250,14 @@ def test_cells_and_vectors_stay_where_they_are_when_small_tables_join(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_vectors_are_shuffled_as_plain_lists(spark):
+    cells = spark.createDataFrame([("A", "g3", 1.5), ("A", "g1", None), ("B", "g2", 2.0), ("B", "g4", None), ("B", "other", 9.0)],
+                                  "sample_id string, feature_id string, value double")
+    genes = spark.createDataFrame([(f"g{i + 1}", i) for i in range(4)], "feature_id string, feature_pos int")
+    arrays = prepare._dense_arrays(cells.repartition(3), genes, 4)
+    assert "collect_list(struct" not in arrays._jdf.queryExecution().optimizedPlan().toString()
+    assert dict(arrays.collect()) == {"A": [None, 0.0, 1.5, 0.0], "B": [0.0, 2.0, 0.0, None]}
+
+
 def test_a_fit_takes_few_partitions():
     assert [models.fit_partitions(n) for n in (0, 30_000_000, 160_000_000)] == [1, 1, 5]
